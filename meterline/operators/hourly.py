@@ -11,6 +11,8 @@ the joined events (a user row stored twice still doubles the device).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, functions as F
 
 from meterline import schemas
@@ -20,9 +22,17 @@ from meterline.operators.metrics import metric_keys
 HOUR = 3600
 
 
-def _hourly_partials(events: DataFrame, keys: list[str]) -> DataFrame:
-    return (events.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
-                  .groupBy(bucket_start("timestamp", HOUR).alias("timestamp"), "id", *keys)
+def _hourly_partials(events: DataFrame, keys: list[str], hour: datetime | None = None) -> DataFrame:
+    """Bytes per device, hour and ``keys``. With ``hour`` every event belongs
+    to that hour (a batch run over one hour's lake partitions); otherwise each
+    event's own UTC hour is used and events without a time are skipped."""
+    if hour is None:
+        events = events.where(F.col("timestamp").isNotNull())
+        slot = bucket_start("timestamp", HOUR)
+    else:
+        slot = F.lit(hour).cast("timestamp")
+    return (events.where(F.col("id").isNotNull())
+                  .groupBy(slot.alias("timestamp"), "id", *keys)
                   .agg(F.sum("bytes").alias("bytes")))
 
 
@@ -44,12 +54,13 @@ def hourly_metric(events: DataFrame, users: DataFrame, metric: str) -> DataFrame
 
 
 def hourly_metrics(events: DataFrame, users: DataFrame,
-                   metrics: dict[str, str] | None = None) -> DataFrame:
+                   metrics: dict[str, str] | None = None, hour: datetime | None = None) -> DataFrame:
     """All batch metrics per UTC hour in one pass: one partial sum, one join,
-    one grouped sum over the ``(type, id)`` expansion."""
+    one grouped sum over the ``(type, id)`` expansion. With ``hour``, all
+    ``events`` are counted in that hour (see :func:`_hourly_partials`)."""
     metrics = metrics or schemas.BATCH_METRICS
     event_keys = sorted({c for c in metrics.values() if c != "email"})
-    joined = _hourly_partials(events, event_keys).join(
+    joined = _hourly_partials(events, event_keys, hour).join(
         _user_keys(users, ["email"]), on="id", how="inner")
     exploded = joined.select("timestamp", "bytes", F.explode(metric_keys(metrics)).alias("k"))
     return (exploded.groupBy("timestamp", "k.type", "k.id")

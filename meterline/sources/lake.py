@@ -94,10 +94,12 @@ def compact_lake(spark: SparkSession, path: str, rows_per_file: int = 1_000_000)
         raise ValueError("lake has a streaming sink log; compact a copy instead")
     cal = schemas.CALENDAR_COLUMNS
     lake = read_lake(spark, path)
-    counts = lake.groupBy(*cal).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = (lake.groupBy(*cal).agg(F.count(F.lit(1)).alias("_rows"))
+                  .select(*[F.col(c).alias(f"_part_{c}") for c in cal], "_rows"))
     files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
-    salted = (lake.join(counts, on=[lake[c].eqNullSafe(counts[c]) for c in cal], how="inner")
-                  .select(*[lake[c] for c in LAKE_COLUMNS], files.alias("_files")))
+    on = [F.col(c).eqNullSafe(F.col(f"_part_{c}")) for c in cal]
+    salted = (lake.join(counts, on=on, how="inner")
+                  .select(*LAKE_COLUMNS, files.alias("_files")))
     salted = salted.withColumn(
         "_slot", F.pmod(F.xxhash64(*[F.col(c) for c in LAKE_COLUMNS]), F.col("_files")))
     run = uuid.uuid4().hex
