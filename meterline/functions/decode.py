@@ -15,11 +15,15 @@ arrive dirty, so each field is read by the JSON type it was sent with:
 
 The value is parsed once into a VARIANT, which keeps the JSON type of every
 field, so everything stays inside Spark's generated code (no Python UDF).
+:func:`decode_frame` parses in one projection and types the fields in a
+generator above it: a later filter on a decoded field (say, the time) then
+applies to the generator's output instead of being pushed down and parsing
+the JSON a second time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Largest whole number of seconds whose microseconds still fit in a long.
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
@@ -74,9 +78,7 @@ def is_json_object(value: Column | str) -> Column:
     return parsed_fields(value).isNotNull()
 
 
-def decode_value(value: Column | str) -> Column:
-    """Struct ``<bytes, timestamp, app, id, antenna_id>`` of a raw message."""
-    m = parsed_fields(value)
+def _typed(m: Column) -> Column:
     return F.struct(
         _as_integer(m["bytes"]).alias("bytes"),
         F.coalesce(_as_time(m["timestamp"]), _as_time(m["timestmap"])).alias("timestamp"),
@@ -84,3 +86,16 @@ def decode_value(value: Column | str) -> Column:
         _as_text(m["id"]).alias("id"),
         _as_text(m["antenna_id"]).alias("antenna_id"),
     )
+
+
+def decode_value(value: Column | str) -> Column:
+    """Struct ``<bytes, timestamp, app, id, antenna_id>`` of a raw message."""
+    return _typed(parsed_fields(value))
+
+
+def decode_frame(df: DataFrame, value: str, keep: list[Column | str]) -> DataFrame:
+    """``keep`` columns of ``df`` plus the five decoded fields of ``value``
+    (each JSON value parsed exactly once per row)."""
+    parsed = df.select(*keep, parsed_fields(value).alias("_message"))
+    kept = [c for c in parsed.columns if c != "_message"]
+    return parsed.select(*kept, F.inline(F.array(_typed(F.col("_message")))))

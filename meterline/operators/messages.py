@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from meterline.functions.decode import decode_value, is_json_object
+from meterline.functions.decode import decode_frame, is_json_object
 
 EVENT_FIELDS = ["bytes", "timestamp", "app", "id", "antenna_id"]
 
@@ -14,9 +14,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     record columns in ``keep``. A ``broker_timestamp`` may be kept by naming
     ``timestamp`` in ``keep``; it is renamed to avoid the event time."""
     cols = [F.col(c).alias("broker_timestamp" if c == "timestamp" else c) for c in keep]
-    return (messages.select(*cols, decode_value("value").alias("m"))
-                    .select(*[c if c != "timestamp" else "broker_timestamp" for c in keep],
-                            *[F.col(f"m.{f}").alias(f) for f in EVENT_FIELDS]))
+    return decode_frame(messages, "value", cols)
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from meterline import schemas
 from meterline.functions.timecols import bucket_start
 from meterline.operators.messages import decode_messages
 from meterline.operators.metrics import metric_keys
+from meterline.session import checkpoint_root
 
 _MICROS = 1_000_000
 
@@ -39,40 +40,71 @@ def counted_events(decoded: DataFrame, max_ahead_seconds: int = 86_400) -> DataF
     return decoded.where(F.col("timestamp").isNotNull() & (F.col("timestamp") <= ahead))
 
 
+def _batch_marks(per_batch: DataFrame, delay_seconds: int) -> DataFrame:
+    """Watermark in force per micro-batch, and the final watermark, from the
+    latest counted event time of each batch (one row per broker minute)."""
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(0))
+    return per_batch.select(
+        "_batch",
+        _minus_seconds(F.max("_batch_max").over(earlier), delay_seconds).alias("watermark"),
+        _minus_seconds(F.max("_batch_max").over(everything), delay_seconds).alias("_final"))
+
+
+def _window_end(start, window_seconds: int):
+    return F.timestamp_micros(F.unix_micros(start) + F.lit(window_seconds * _MICROS))
+
+
 def with_watermarks(decoded: DataFrame, window_seconds: int = 60, delay_seconds: int = 15,
                     trigger_seconds: int = 60, max_ahead_seconds: int = 86_400) -> DataFrame:
     """Counted events with their micro-batch's watermark and two flags:
     ``late`` (dropped: the window ended at or before the watermark in force)
     and ``closed`` (the window ends at or before the final watermark, so the
-    stream has emitted it)."""
+    stream has emitted it). The counted events are checkpointed so that the
+    watermark table and the flagged rows share one decode."""
     events = counted_events(decoded, max_ahead_seconds).withColumn(
         "_batch", bucket_start("broker_timestamp", trigger_seconds))
+    checkpoint_root(decoded.sparkSession)
+    events = events.checkpoint(eager=True)
     per_batch = events.groupBy("_batch").agg(F.max("timestamp").alias("_batch_max"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(0))
-    marks = per_batch.select(
-        "_batch",
-        _minus_seconds(F.max("_batch_max").over(earlier), delay_seconds).alias("watermark"),
-        _minus_seconds(F.max("_batch_max").over(everything), delay_seconds).alias("_final"))
-    window_end = F.timestamp_micros(
-        F.unix_micros(bucket_start("timestamp", window_seconds)) + F.lit(window_seconds * _MICROS))
-    return (events.join(marks, on="_batch", how="inner")
+    window_end = _window_end(bucket_start("timestamp", window_seconds), window_seconds)
+    return (events.join(_batch_marks(per_batch, delay_seconds), on="_batch", how="inner")
                   .withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
                   .withColumn("closed", window_end <= F.col("_final"))
                   .drop("_batch", "_final"))
 
 
 def emitted_totals(decoded: DataFrame, window_seconds: int = 60, delay_seconds: int = 15,
-                   metrics: dict[str, str] | None = None, **schedule) -> DataFrame:
-    """The metric rows the speed layer emits for windows of ``window_seconds``."""
+                   metrics: dict[str, str] | None = None, trigger_seconds: int = 60,
+                   max_ahead_seconds: int = 86_400) -> DataFrame:
+    """The metric rows the speed layer emits for windows of ``window_seconds``.
+
+    Whether an event is dropped depends only on its micro-batch and its
+    window, so events are first summed per ``(batch, window, type, id)``
+    together with the batch's latest event time. Both the watermark table
+    and the final totals are computed from those partial sums, and only
+    partial sums meet the watermark join. The partial sums are checkpointed (a reliable copy in
+    the checkpoint folder), so the topic is decoded once and a lost executor
+    does not replay the decode.
+    """
     metrics = metrics or schemas.SPEED_METRICS
-    kept = (with_watermarks(decoded, window_seconds, delay_seconds, **schedule)
-            .where(~F.col("late") & F.col("closed")))
-    exploded = kept.select(bucket_start("timestamp", window_seconds).alias("timestamp"), "bytes",
-                           F.explode(metric_keys(metrics)).alias("k"))
-    return (exploded.groupBy("timestamp", "k.type", "k.id")
-                    .agg(F.sum("bytes").alias("value"))
-                    .select("timestamp", "id", "value", "type"))
+    events = counted_events(decoded, max_ahead_seconds)
+    partial = (events.select(
+                   bucket_start("broker_timestamp", trigger_seconds).alias("_batch"),
+                   bucket_start("timestamp", window_seconds).alias("_start"),
+                   "timestamp", "bytes", F.explode(metric_keys(metrics)).alias("k"))
+               .groupBy("_batch", "_start", "k.type", "k.id")
+               .agg(F.sum("bytes").alias("bytes"), F.max("timestamp").alias("_latest")))
+    checkpoint_root(decoded.sparkSession)
+    partial = partial.checkpoint(eager=True)
+    per_batch = partial.groupBy("_batch").agg(F.max("_latest").alias("_batch_max"))
+    window_end = _window_end(F.col("_start"), window_seconds)
+    kept = (partial.join(_batch_marks(per_batch, delay_seconds), on="_batch", how="inner")
+                   .where(~F.coalesce(window_end <= F.col("watermark"), F.lit(False))
+                          & (window_end <= F.col("_final"))))
+    return (kept.groupBy(F.col("_start").alias("timestamp"), "type", "id")
+                .agg(F.sum("bytes").alias("value"))
+                .select("timestamp", "id", "value", "type"))
 
 
 def late_records(decoded: DataFrame, window_seconds: int = 60, delay_seconds: int = 15,
