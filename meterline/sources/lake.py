@@ -80,9 +80,10 @@ def compact_lake(spark: SparkSession, path: str, rows_per_file: int = 1_000_000)
     """Rewrite every hour partition of the lake at ``path`` into few files of
     about ``rows_per_file`` rows, keeping every row and its partition.
 
-    Each hour gets ``ceil(rows / rows_per_file)`` files. Rows are spread over
-    them by a hash of the whole row, so a hot hour is written by many tasks
-    instead of one. The new files are written to a staging folder beside the
+    Each hour gets ``ceil(rows / rows_per_file)`` files. Rows are dealt over
+    them by their position in the input split (stable when a task is
+    retried), so a hot hour, even one made of many identical copies, is
+    written by many tasks instead of one. The new files are written to a staging folder beside the
     partitions and each hour folder is then swapped in; the replaced files are
     moved under ``_replaced-<run>`` (hidden from readers) for the operator to
     drop once no reader needs them. Returns the number of hour partitions
@@ -93,19 +94,19 @@ def compact_lake(spark: SparkSession, path: str, rows_per_file: int = 1_000_000)
     if fs.exists(f"{path}/_spark_metadata"):
         raise ValueError("lake has a streaming sink log; compact a copy instead")
     cal = schemas.CALENDAR_COLUMNS
-    lake = read_lake(spark, path)
+    lake = read_lake(spark, path).withColumn("_seq", F.monotonically_increasing_id())
     counts = (lake.groupBy(*cal).agg(F.count(F.lit(1)).alias("_rows"))
                   .select(*[F.col(c).alias(f"_part_{c}") for c in cal], "_rows"))
     files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
     on = [F.col(c).eqNullSafe(F.col(f"_part_{c}")) for c in cal]
     salted = (lake.join(counts, on=on, how="inner")
-                  .select(*LAKE_COLUMNS, files.alias("_files")))
-    salted = salted.withColumn(
-        "_slot", F.pmod(F.xxhash64(*[F.col(c) for c in LAKE_COLUMNS]), F.col("_files")))
+                  .select(*LAKE_COLUMNS, "_seq", files.alias("_files")))
+    salted = salted.withColumn("_slot", F.pmod(F.col("_seq"), F.col("_files"))).drop("_seq")
     run = uuid.uuid4().hex
     staging = f"{path}/_compaction-{run}"
     (salted.repartition(*cal, "_slot").drop("_files", "_slot")
-           .write.mode("error").partitionBy(*cal).parquet(staging))
+           .write.mode("error").option("maxRecordsPerFile", rows_per_file)
+           .partitionBy(*cal).parquet(staging))
     old_root = f"{path}/_replaced-{run}"
     fs.mkdirs(old_root)
     leaves = _leaf_dirs(fs, staging, len(cal))
