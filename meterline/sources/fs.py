@@ -3,8 +3,12 @@ stores), used for atomic directory commits and partition listings."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+_STATUS_PATH = re.compile(r"path=([^;}]+)[;}]")
+
 
 class FileSystem:
     """Thin access to the Hadoop FileSystem of a path through the session."""
@@ -13,10 +17,11 @@ class FileSystem:
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(self._conf)
+        self._path_class = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path_class(path).getFileSystem(self._conf)
 
     def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
+        return self._path_class(p)
 
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
@@ -40,6 +45,19 @@ class FileSystem:
                 out.append(name)
         return sorted(out)
 
+    def glob(self, pattern: str) -> list[str]:
+        """Paths matching a glob pattern (one listing call, then one call per
+        match: the status's text carries its path)."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        if statuses is None:
+            return []
+        out = []
+        for status in statuses:
+            m = _STATUS_PATH.search(status.toString())
+            if m:
+                out.append(m.group(1))
+        return out
+
     def delete(self, p: str) -> None:
         """Remove a folder this process created itself (staging leftovers)."""
         self._fs.delete(self._path(p), True)

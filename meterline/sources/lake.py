@@ -69,11 +69,11 @@ def archive_hours(lake: DataFrame, archive_path: str, hours: list[str | datetime
          .partitionBy(*schemas.CALENDAR_COLUMNS).parquet(archive_path))
 
 
-def _leaf_dirs(fs: FileSystem, root: str, depth: int) -> list[str]:
-    dirs = [""]
-    for _ in range(depth):
-        dirs = [f"{d}/{c}" if d else c for d in dirs for c in fs.list_dirs(f"{root}/{d}" if d else root)]
-    return dirs
+def _hour_folders(fs: FileSystem, root: str) -> list[str]:
+    """``year=/month=/day=/hour=`` folders under ``root``, relative to it."""
+    prefix = root.rstrip("/")
+    found = fs.glob(f"{prefix}/year=*/month=*/day=*/hour=*")
+    return ["/".join(p.rstrip("/").split("/")[-4:]) for p in found]
 
 
 def compact_lake(spark: SparkSession, path: str, rows_per_file: int = 1_000_000) -> int:
@@ -108,14 +108,12 @@ def compact_lake(spark: SparkSession, path: str, rows_per_file: int = 1_000_000)
            .write.mode("error").option("maxRecordsPerFile", rows_per_file)
            .partitionBy(*cal).parquet(staging))
     old_root = f"{path}/_replaced-{run}"
-    fs.mkdirs(old_root)
-    leaves = _leaf_dirs(fs, staging, len(cal))
-    for leaf in leaves:
-        parent = leaf.rsplit("/", 1)[0]
+    leaves = _hour_folders(fs, staging)
+    for parent in sorted({leaf.rsplit("/", 1)[0] for leaf in leaves}):
         fs.mkdirs(f"{old_root}/{parent}")
-        if fs.exists(f"{path}/{leaf}"):
-            fs.rename(f"{path}/{leaf}", f"{old_root}/{leaf}")
         fs.mkdirs(f"{path}/{parent}")
+    for leaf in leaves:
+        fs.rename(f"{path}/{leaf}", f"{old_root}/{leaf}")
         if not fs.rename(f"{staging}/{leaf}", f"{path}/{leaf}"):
             raise OSError(f"could not swap in compacted partition {leaf}")
     fs.delete(staging)

@@ -19,6 +19,7 @@ working; pruning them is left to the operator's retention policy.
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 from typing import Iterable, Union
@@ -32,6 +33,8 @@ APPEND_TABLES = (schemas.MINUTE_TABLE, schemas.USER_TABLE)
 HOURLY_TABLES = (schemas.HOURLY_TABLE, schemas.QUOTA_TABLE)
 
 _HOUR_COL = "epoch_hour"
+_VERSION_PATH = re.compile(rf"/{_HOUR_COL}=(-?\d+)/version=(\d+)(/|$)")
+_STAGED_HOUR = re.compile(rf"/{_HOUR_COL}=(-?\d+)$")
 
 
 def _epoch_hour(ts: datetime | int) -> int:
@@ -94,30 +97,34 @@ class FileStore:
               .schema(schema).parquet(*dirs))
         return df.select(*schema.fieldNames())
 
+    def _hour_versions(self, table: str) -> dict[int, dict[int, bool]]:
+        """For each stored hour, its versions and whether each holds data
+        files (two listings for the whole table)."""
+        base = self.table_dir(table)
+        versions: dict[int, dict[int, bool]] = {}
+        for path in self.fs.glob(f"{base}/{_HOUR_COL}=*/version=*"):
+            m = _VERSION_PATH.search(path)
+            if m:
+                versions.setdefault(int(m.group(1)), {})[int(m.group(2))] = False
+        for path in self.fs.glob(f"{base}/{_HOUR_COL}=*/version=*/part-*"):
+            m = _VERSION_PATH.search(path)
+            if m and int(m.group(1)) in versions:
+                versions[int(m.group(1))][int(m.group(2))] = True
+        return versions
+
     def latest_hour_dirs(self, table: str, hours: Iterable[Union[datetime, int]] | None = None) -> list[str]:
         """Folders of the newest version of each hour (only ``hours`` if given)."""
         base = self.table_dir(table)
-        wanted = None if hours is None else {f"{_HOUR_COL}={_epoch_hour(h)}" for h in hours}
+        wanted = None if hours is None else {_epoch_hour(h) for h in hours}
         out = []
-        for hour_dir in self.fs.list_dirs(base):
-            if wanted is not None and hour_dir not in wanted:
+        for hour, versions in sorted(self._hour_versions(table).items()):
+            if wanted is not None and hour not in wanted:
                 continue
-            versions = [v for v in self.fs.list_dirs(f"{base}/{hour_dir}") if v.startswith("version=")]
-            if versions:
-                newest = max(versions, key=lambda v: int(v.split("=", 1)[1]))
-                path = f"{base}/{hour_dir}/{newest}"
-                if self._has_files(path):
-                    out.append(path)
+            newest = max(versions)
+            if versions[newest]:
+                out.append(f"{base}/{_HOUR_COL}={hour}/version={newest}")
         return out
 
-    def _has_files(self, path: str) -> bool:
-        jvm_fs = self.fs._fs
-        for status in jvm_fs.listStatus(self.fs._path(path)):
-            name = status.getPath().getName()
-            if status.isFile() and not name.startswith(("_", ".")):
-                return True
-        return False
-
     def read(self, table: str, hours: Iterable[Union[datetime, int]] | None = None) -> DataFrame:
         """The table's current rows, with its own schema. For hourly tables,
         ``hours`` limits the read to those hours' folders."""
@@ -125,7 +132,7 @@ class FileStore:
         base = self.table_dir(table)
         if table in HOURLY_TABLES:
             return self._read_dirs(table, base, self.latest_hour_dirs(table, hours))
-        commits = [f"{base}/{d}" for d in self.fs.list_dirs(base) if d.startswith("commit=")]
+        commits = self.fs.glob(f"{base}/commit=*")
         return self._read_dirs(table, base, commits)
 
     # -- writes -----------------------------------------------------------
@@ -168,25 +175,22 @@ class FileStore:
             _HOUR_COL, F.floor(micros / F.lit(3_600_000_000)))
         (keyed.repartition(_HOUR_COL)
               .write.mode("error").partitionBy(_HOUR_COL).parquet(staging))
-        written = {int(d.split("=", 1)[1]) for d in self.fs.list_dirs(staging)
-                   if d.startswith(f"{_HOUR_COL}=")}
+        written = {int(m.group(1)) for m in
+                   (_STAGED_HOUR.search(p) for p in self.fs.glob(f"{staging}/{_HOUR_COL}=*")) if m}
         stray = written - set(hours)
         if stray:
             raise ValueError(f"rows outside the hours being replaced: {sorted(stray)[:5]}")
         base = self.table_dir(table)
+        existing = self._hour_versions(table)
         for h in hours:
             hour_dir = f"{base}/{_HOUR_COL}={h}"
-            versions = [int(v.split("=", 1)[1]) for v in self.fs.list_dirs(hour_dir)
-                        if v.startswith("version=")]
-            target = f"{hour_dir}/version={max(versions, default=-1) + 1}"
-            self.fs.mkdirs(hour_dir)
+            target = f"{hour_dir}/version={max(existing.get(h, {-1: False})) + 1}"
+            if h not in existing:
+                self.fs.mkdirs(hour_dir)
             source = f"{staging}/{_HOUR_COL}={h}"
-            if h in written:
-                if not self.fs.rename(source, target):
-                    raise OSError(f"could not commit hour {h} of {table}: {target} exists")
-            else:
-                empty = f"{staging}/empty-{h}"
-                self.fs.mkdirs(empty)
-                if not self.fs.rename(empty, target):
-                    raise OSError(f"could not commit hour {h} of {table}: {target} exists")
+            if h not in written:
+                source = f"{staging}/empty-{h}"
+                self.fs.mkdirs(source)
+            if not self.fs.rename(source, target):
+                raise OSError(f"could not commit hour {h} of {table}: {target} exists")
         self.fs.delete(staging)
