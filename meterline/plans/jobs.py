@@ -12,6 +12,7 @@ stored hourly and one-minute metrics).
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -246,9 +247,11 @@ def stream_to_lake(spark: SparkSession, root: str) -> DataFrame:
     the streaming lake sink, run twice from one checkpoint, and read back."""
     out = fresh_dir(spark, "lake")
     folder, glob = _topic_folder(root)
+    tasks = spark.sparkContext.defaultParallelism
     for _ in range(2):
-        q = start_lake_sink(decoded_stream(file_source(spark, folder, glob)), f"{out}/lake",
-                            f"{out}/checkpoint", trigger={"availableNow": True})
+        records = file_source(spark, folder, glob, min_partitions=tasks)
+        q = start_lake_sink(decoded_stream(records), f"{out}/lake", f"{out}/checkpoint",
+                            name=f"lake_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True})
         q.awaitTermination()
     return read_lake(spark, f"{out}/lake")
 

@@ -37,8 +37,9 @@ from meterline.streaming.replay import counted_events
 def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str,
                  starting_offsets: str = "earliest", **options: str) -> DataFrame:
     """Subscribe to the usage topic from ``starting_offsets``; further Kafka
-    options (security, ``maxOffsetsPerTrigger``) pass through. Needs the
-    Spark Kafka connector on the classpath."""
+    options (security, ``maxOffsetsPerTrigger``, ``minPartitions`` to split a
+    topic partition over several tasks) pass through. Needs the Spark Kafka
+    connector on the classpath."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
@@ -49,15 +50,19 @@ def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def file_source(spark: SparkSession, folder: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None,
+                min_partitions: int | None = None) -> DataFrame:
     """Broker records stored as Parquet files in ``folder``, read as a stream
-    (files in modification order; one file per trigger if asked)."""
+    (files in modification order; one file per trigger if asked). With
+    ``min_partitions`` each micro-batch is dealt over that many tasks before
+    decoding, as Kafka's ``minPartitions`` option splits offset ranges."""
     reader = spark.readStream.schema(schemas.BROKER_RECORD)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*schemas.BROKER_RECORD.fieldNames())
+    records = reader.parquet(folder).select(*schemas.BROKER_RECORD.fieldNames())
+    return records.repartition(min_partitions) if min_partitions else records
 
 
 def decoded_stream(raw: DataFrame) -> DataFrame:
