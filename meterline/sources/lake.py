@@ -64,7 +64,15 @@ def archive_hours(lake: DataFrame, archive_path: str, hours: list[str | datetime
         c = hour_predicate(h)
         cond = c if cond is None else cond | c
     rows = lake.where(cond).select(*LAKE_COLUMNS)
-    (rows.repartition(*schemas.CALENDAR_COLUMNS)
+    write_archive(rows, archive_path)
+
+
+def write_archive(rows: DataFrame, archive_path: str) -> None:
+    """Write lake rows into the archive, replacing exactly the hour
+    partitions present in ``rows`` (dynamic partition overwrite). Rows are
+    not shuffled by hour: each task writes the hours it read, so a hot hour
+    is written by as many tasks as read it."""
+    (rows.select(*LAKE_COLUMNS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*schemas.CALENDAR_COLUMNS).parquet(archive_path))
 
