@@ -101,3 +101,13 @@ def test_top_over_quota_orders_and_ranks(spark):
     top = top_over_quota(report, 5).collect()
     assert [(r.rank, r.email, r.usage) for r in top] == [
         (1, "c@x", 30), (2, "a@x", 10), (3, "a@x", 10), (4, "b@x", 10), (5, "f@x", 7)]
+
+
+def test_split_hot_devices_gives_the_same_join(spark):
+    # One device sends most events, several as identical copies.
+    rows = [(i % 7, "d1") for i in range(40)] + [(5, "d2"), (6, "d7")]
+    users = _users(spark, USERS + [("d1", "Ann", "a@example.com", 100)])
+    plain = enrich_events(_events(spark, rows), users)
+    split = enrich_events(_events(spark, rows), users, hot_rows_per_task=4)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+    assert split.count() == 81
