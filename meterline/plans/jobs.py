@@ -22,7 +22,8 @@ from meterline.operators import checks, serving
 from meterline.operators.enrich import enrich_events
 from meterline.operators.hourly import hourly_metric, hourly_metrics
 from meterline.operators.messages import decode_messages, undecodable_messages
-from meterline.operators.quota import quota_violations, top_over_quota
+from meterline.operators import hourly
+from meterline.operators.quota import device_quota_violations, quota_violations, top_over_quota
 from meterline.plans.batch_layer import lake_hours, run_backfill, run_hour
 from meterline.session import fresh_dir
 from meterline.sources import tables
@@ -62,6 +63,16 @@ def hourly_app_bytes(spark: SparkSession, root: str) -> DataFrame:
     return hourly_metric(_lake(spark, root), _users(spark, root), schemas.APP_BYTES)
 
 
+def hourly_device_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly bytes per registered device over the lake."""
+    return hourly.hourly_device_bytes(_lake(spark, root), _users(spark, root))
+
+
+def device_quota_report(spark: SparkSession, root: str) -> DataFrame:
+    """Devices over their own hourly quota, hour by hour."""
+    return device_quota_violations(_lake(spark, root), _users(spark, root))
+
+
 def quota_report(spark: SparkSession, root: str) -> DataFrame:
     """Over-quota report from the lake's hourly email totals, written to a
     fresh store's ``user_quota_limit`` and read back."""
@@ -226,6 +237,11 @@ def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stream_watermark_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per speed-layer micro-batch: watermark, counted, ignored and late records."""
+    return replay.batch_progress(_decoded(spark, root), 60)
+
+
 def _topic_folder(root: str) -> tuple[str, str]:
     return root, "antenna_messages.parquet"
 

@@ -116,6 +116,33 @@ def late_records(decoded: DataFrame, window_seconds: int = 60, delay_seconds: in
                     F.col("broker_timestamp").alias("broker_time"), "id", "bytes"))
 
 
+def batch_progress(decoded: DataFrame, window_seconds: int = 60, delay_seconds: int = 15,
+                   trigger_seconds: int = 60, max_ahead_seconds: int = 86_400) -> DataFrame:
+    """Per micro-batch (broker minute) of the speed layer: the watermark in
+    force, the records received, those counted, those ignored (no usable
+    time, or a clock too far ahead) and those dropped as late. One row per
+    batch; the per-record flags are computed once from a checkpoint."""
+    ahead = F.timestamp_micros(F.unix_micros("broker_timestamp") + F.lit(max_ahead_seconds * _MICROS))
+    counted = F.coalesce(F.col("timestamp").isNotNull() & (F.col("timestamp") <= ahead), F.lit(False))
+    checkpoint_root(decoded.sparkSession)
+    flagged = decoded.select(
+        bucket_start("broker_timestamp", trigger_seconds).alias("_batch"),
+        counted.alias("_counted"), "timestamp",
+        _window_end(bucket_start("timestamp", window_seconds), window_seconds).alias("_end"),
+    ).checkpoint(eager=True)
+    per_batch = flagged.groupBy("_batch").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("_counted").alias("counted"),
+        F.max(F.when(F.col("_counted"), F.col("timestamp"))).alias("_batch_max"))
+    marks = _batch_marks(per_batch.select("_batch", "_batch_max"), delay_seconds)
+    late = (flagged.where("_counted").join(marks.select("_batch", "watermark"), on="_batch")
+                   .groupBy("_batch").agg(F.count_if(F.col("_end") <= F.col("watermark")).alias("late")))
+    return (per_batch.join(marks, on="_batch").join(late, on="_batch", how="left")
+                     .select(F.col("_batch").alias("batch_start"), "watermark", "records", "counted",
+                             (F.col("records") - F.col("counted")).alias("ignored"),
+                             F.coalesce("late", F.lit(0).cast("bigint")).alias("late")))
+
+
 def decoded_with_broker_time(messages: DataFrame) -> DataFrame:
     return decode_messages(messages, keep=("partition", "offset", "timestamp"))
 
