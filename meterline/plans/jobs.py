@@ -18,11 +18,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline import schemas
-from meterline.operators import checks, serving
+from meterline.operators import checks, hourly, serving
 from meterline.operators.enrich import enrich_events
 from meterline.operators.hourly import hourly_metric, hourly_metrics
 from meterline.operators.messages import decode_messages, undecodable_messages
-from meterline.operators import hourly
 from meterline.operators.quota import device_quota_violations, quota_violations, top_over_quota
 from meterline.plans.batch_layer import lake_hours, run_backfill, run_hour
 from meterline.session import fresh_dir
@@ -30,8 +29,9 @@ from meterline.sources import tables
 from meterline.sources.lake import archive_hours, lake_hour_scan, read_lake
 from meterline.sources.store import FileStore
 from meterline.streaming import replay
-from meterline.streaming.speed_layer import file_source, start_lake_sink, start_topic_copy, \
-    decoded_stream
+from meterline.streaming.speed_layer import (
+    decoded_stream, file_source, start_lake_sink, start_topic_copy,
+)
 
 
 def _lake(spark: SparkSession, root: str) -> DataFrame:
