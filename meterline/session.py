@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: AQE re-plans joins and coalesces
-# partitions at runtime, skew join splits hot partitions, UTC session zone.
+# partitions at runtime, skew join splits hot partitions, UTC session zone;
+# streaming state (one entry per open window and key) lives in RocksDB, off
+# the JVM heap, so many devices do not pressure executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
