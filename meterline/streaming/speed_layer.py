@@ -10,7 +10,8 @@ source in production (:func:`kafka_source`) or a file stream of records
   aggregation (one ``(type, id)`` row per metric and event). Append mode
   emits each window once, after the watermark passes its end; every
   micro-batch is committed to the store's minute table under a tag made of
-  the query name and batch id, so a replayed batch adds nothing.
+  the query name, its checkpoint and the batch id, so a replayed batch adds
+  nothing.
 - lake: every decoded record, late or not, appended to the hour-partitioned
   Parquet lake by the file sink, whose log makes a restart write nothing
   twice.
@@ -21,6 +22,7 @@ and restores open windows from the state store.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -112,8 +114,12 @@ def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
     decoded = decoded_stream(raw)
     totals = window_totals_stream(decoded, window_seconds, delay_seconds)
 
+    # Batch ids restart with a new checkpoint, so the tag also names the
+    # checkpoint: a replay of the same query is skipped, a new query is not.
+    lineage = hashlib.sha1(f"{checkpoint_dir.rstrip('/')}/metrics".encode()).hexdigest()[:12]
+
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.append(schemas.MINUTE_TABLE, batch, tag=f"{name}-{batch_id}")
+        store.append(schemas.MINUTE_TABLE, batch, tag=f"{name}-{lineage}-{batch_id}")
 
     writer = (totals.writeStream.outputMode("append").queryName(f"{name}_metrics")
               .option("checkpointLocation", f"{checkpoint_dir}/metrics")
