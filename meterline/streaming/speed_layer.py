@@ -106,10 +106,13 @@ class SpeedLayer:
 def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
                       lake_path: str | None = None, window_seconds: int = 60,
                       delay_seconds: int = 15, name: str = "speed",
-                      trigger: dict | None = None) -> SpeedLayer:
+                      trigger: dict | None = None, files_per_commit: int = 8) -> SpeedLayer:
     """Start the metric query (and the lake query when ``lake_path`` is
     given). ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
-    ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``."""
+    ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``. Each
+    micro-batch's emitted rows, spread over the stateful shuffle's
+    partitions, are merged (without a shuffle) into at most
+    ``files_per_commit`` files."""
     store.create_tables()
     decoded = decoded_stream(raw)
     totals = window_totals_stream(decoded, window_seconds, delay_seconds)
@@ -119,7 +122,8 @@ def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
     lineage = hashlib.sha1(f"{checkpoint_dir.rstrip('/')}/metrics".encode()).hexdigest()[:12]
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.append(schemas.MINUTE_TABLE, batch, tag=f"{name}-{lineage}-{batch_id}")
+        store.append(schemas.MINUTE_TABLE, batch.coalesce(files_per_commit),
+                     tag=f"{name}-{lineage}-{batch_id}")
 
     writer = (totals.writeStream.outputMode("append").queryName(f"{name}_metrics")
               .option("checkpointLocation", f"{checkpoint_dir}/metrics")
