@@ -84,25 +84,55 @@ def _hour_folders(fs: FileSystem, root: str) -> list[str]:
     return ["/".join(p.rstrip("/").split("/")[-4:]) for p in found]
 
 
+def _hours_to_compact(lake: DataFrame, rows_per_file: int) -> list[dict]:
+    """Hours whose files outnumber what their rows need, found by a Spark job
+    over file footers (one row per hour reaches the driver)."""
+    cal = schemas.CALENDAR_COLUMNS
+    per_file = (lake.select(*cal, F.input_file_name().alias("_file"))
+                    .groupBy(*cal, "_file").agg(F.count(F.lit(1)).alias("_rows")))
+    per_hour = (per_file.groupBy(*cal)
+                        .agg(F.count(F.lit(1)).alias("_files"), F.sum("_rows").alias("_rows"))
+                        .where(F.col("_files") > F.ceil(F.col("_rows") / F.lit(rows_per_file))))
+    return [r.asDict() for r in per_hour.select(*cal).collect()]
+
+
+def _hour_match(hours: list[dict]):
+    cond = None
+    for h in hours:
+        c = None
+        for name in schemas.CALENDAR_COLUMNS:
+            e = F.col(name).eqNullSafe(F.lit(h[name]).cast("int"))
+            c = e if c is None else c & e
+        cond = c if cond is None else cond | c
+    return cond
+
+
 def compact_lake(spark: SparkSession, path: str, rows_per_file: int = 1_000_000) -> int:
-    """Rewrite every hour partition of the lake at ``path`` into few files of
-    about ``rows_per_file`` rows, keeping every row and its partition.
-
-    Each hour gets ``ceil(rows / rows_per_file)`` files. Rows are dealt over
-    them by their position in the input split (stable when a task is
-    retried), so a hot hour, even one made of many identical copies, is
-    written by many tasks instead of one. The new files are written to a staging folder beside the
-    partitions and each hour folder is then swapped in; the replaced files are
-    moved under ``_replaced-<run>`` (hidden from readers) for the operator to
-    drop once no reader needs them. Returns the number of hour partitions
-    rewritten. A lake carrying a streaming sink log
-    (``_spark_metadata``) lists its files in that log and is refused.
+    """Rewrite the hour partitions of the lake at ``path`` that hold more
+    files than their rows need into files of about ``rows_per_file`` rows,
+    keeping every row and its partition. Hours already compact are not
+    read, so a rerun rewrites nothing.
+
+    Each rewritten hour gets ``ceil(rows / rows_per_file)`` files. Rows are
+    dealt over them by their position in the input split (stable when a task
+    is retried), so a hot hour, even one made of many identical copies, is
+    written by many tasks instead of one. The new files are written to a
+    staging folder beside the partitions and each hour folder is then
+    swapped in; the replaced files are moved under ``_replaced-<run>``
+    (hidden from readers) for the operator to drop once no reader needs
+    them. Returns the number of hour partitions rewritten. A lake carrying a
+    streaming sink log (``_spark_metadata``) lists its files in that log and
+    is refused.
     """
     fs = FileSystem(spark, path)
     if fs.exists(f"{path}/_spark_metadata"):
         raise ValueError("lake has a streaming sink log; compact a copy instead")
     cal = schemas.CALENDAR_COLUMNS
-    lake = read_lake(spark, path).withColumn("_seq", F.monotonically_increasing_id())
+    hours = _hours_to_compact(read_lake(spark, path), rows_per_file)
+    if not hours:
+        return 0
+    lake = (read_lake(spark, path).where(_hour_match(hours))
+            .withColumn("_seq", F.monotonically_increasing_id()))
     counts = (lake.groupBy(*cal).agg(F.count(F.lit(1)).alias("_rows"))
                   .select(*[F.col(c).alias(f"_part_{c}") for c in cal], "_rows"))
     files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))

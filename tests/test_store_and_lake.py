@@ -107,7 +107,7 @@ def test_compaction_keeps_every_row(spark, scratch):
         write_lake(_lake_events(spark), lake)
     before = sorted(map(tuple, read_lake(spark, lake).collect()), key=str)
     assert compact_lake(spark, lake, rows_per_file=2) == 4
-    compact_lake(spark, lake, rows_per_file=2)
+    assert compact_lake(spark, lake, rows_per_file=2) == 0
     after = sorted(map(tuple, read_lake(spark, lake).collect()), key=str)
     assert after == before
     hour_dir = os.path.join(lake, "year=2026", "month=2", "day=26", "hour=19")
