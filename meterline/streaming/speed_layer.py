@@ -85,6 +85,19 @@ def window_totals_stream(decoded: DataFrame, window_seconds: int = 60, delay_sec
                     .select(F.col("window.start").alias("timestamp"), "id", "value", "type"))
 
 
+def use_batch_watermark(spark: SparkSession) -> None:
+    """Drop late events with the watermark in force for the current batch.
+
+    Since Spark 3.4, a query that may chain stateful operators filters late
+    events with the previous batch's watermark while it evicts windows with
+    the current one, so an event can still be counted for a window that the
+    current watermark has already closed. The speed layer has a single
+    stateful operator; in single-watermark mode one watermark (the latest
+    event time of all earlier batches minus the delay) both drops late
+    events and closes windows. Read when a query starts."""
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+
+
 @dataclass
 class SpeedLayer:
     """Handles of the running speed-layer queries."""
@@ -114,6 +127,7 @@ def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
     partitions, are merged (without a shuffle) into at most
     ``files_per_commit`` files."""
     store.create_tables()
+    use_batch_watermark(raw.sparkSession)
     decoded = decoded_stream(raw)
     totals = window_totals_stream(decoded, window_seconds, delay_seconds)
 

@@ -61,8 +61,9 @@ def _run(spark, topic, store, checkpoint, lake):
 
 
 def _as_set(df):
-    return sorted((r.t, r.id, r.value, r.type) for r in
-                  df.select(F.unix_micros("timestamp").alias("t"), "id", "value", "type").collect())
+    return sorted(((r.t, r.id, r.value, r.type) for r in
+                   df.select(F.unix_micros("timestamp").alias("t"), "id", "value", "type").collect()),
+                  key=repr)
 
 
 def test_stream_emits_closed_windows_and_survives_restart(spark, scratch):
@@ -79,10 +80,11 @@ def test_stream_emits_closed_windows_and_survives_restart(spark, scratch):
 
     streamed = _as_set(store.read(schemas.MINUTE_TABLE))
     start = BASE * 1_000_000
-    expected = sorted((start + w * 60_000_000, key, value, metric)
-                      for w, value in ((0, 19), (1, 108))
-                      for metric, key in ((schemas.ANTENNA_BYTES, "ant-1"),
-                                          (schemas.DEVICE_BYTES, "dev-1"), (schemas.APP_BYTES, "APP")))
+    expected = sorted(((start + w * 60_000_000, key, value, metric)
+                       for w, value in ((0, 19), (1, 108))
+                       for metric, key in ((schemas.ANTENNA_BYTES, "ant-1"),
+                                           (schemas.DEVICE_BYTES, "dev-1"), (schemas.APP_BYTES, "APP"))),
+                      key=repr)
     assert streamed == expected
 
     records = spark.read.parquet(topic)
@@ -103,6 +105,87 @@ def test_replay_matches_stream_for_five_minute_windows(spark):
     assert totals == []
     rebuilt = _as_set(replay.window_totals(decoded, 60).where(F.col("type") == schemas.APP_BYTES))
     start = BASE * 1_000_000
-    assert rebuilt == [(start, "APP", 147, schemas.APP_BYTES),
-                       (start + 60_000_000, "APP", 108, schemas.APP_BYTES),
-                       (start + 180_000_000, "APP", 256, schemas.APP_BYTES)]
+    assert rebuilt == sorted([(start, "APP", 147, schemas.APP_BYTES),
+                              (start + 60_000_000, "APP", 108, schemas.APP_BYTES),
+                              (start + 180_000_000, "APP", 256, schemas.APP_BYTES)], key=repr)
+
+
+def _random_batches(seed=7, batches=25):
+    """Invented traffic: per broker minute, events up to ~3 minutes late,
+    some without time, some with clocks far ahead, null keys, broken JSON
+    and resent copies."""
+    import random
+    rnd = random.Random(seed)
+    out = []
+    for i in range(batches):
+        broker = BASE + 60 * i + rnd.randint(0, 59)
+        rows = []
+        for j in range(rnd.randint(3, 12)):
+            kind = rnd.random()
+            msg = {"id": rnd.choice(["dev-1", "dev-2", "DEV-1", None]),
+                   "antenna_id": rnd.choice(["ant-1", "ant-2", None]),
+                   "app": rnd.choice(["APP", "app", " APP", None]),
+                   "bytes": rnd.choice([rnd.randint(0, 1000), None])}
+            if kind < 0.08:
+                value = b'{"timestamp": 1772409600, "bytes": 5'
+            else:
+                if kind < 0.16:
+                    pass
+                elif kind < 0.22:
+                    msg["timestamp"] = broker + 2 * 86_400
+                elif kind < 0.3:
+                    msg["timestmap"] = broker - rnd.randint(0, 200)
+                else:
+                    msg["timestamp"] = broker - rnd.randint(0, 200)
+                value = json.dumps(msg).encode()
+            rows.append(value)
+            if rnd.random() < 0.1:
+                rows.append(value)
+        out.append((broker, rows))
+    return out
+
+
+def test_random_trace_stream_equals_replay(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    trace = _random_batches()
+    for i, (broker, values) in enumerate(trace):
+        ts = datetime.fromtimestamp(broker, tz=timezone.utc)
+        rows = [(None, v, "antenna-usage", 0, 1000 * i + j, ts, 0) for j, v in enumerate(values)]
+        path = os.path.join(topic, f"tmp-{i:03d}")
+        spark.createDataFrame(rows, schemas.BROKER_RECORD).coalesce(1).write.parquet(path)
+        part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        final = os.path.join(topic, f"batch-{i:03d}.parquet")
+        os.rename(os.path.join(path, part), final)
+        os.utime(final, (time.time() - 1000 + i, time.time() - 1000 + i))
+    store = FileStore(spark, os.path.join(scratch, "store"))
+    checkpoint, lake = os.path.join(scratch, "checkpoint"), os.path.join(scratch, "lake")
+    _run(spark, topic, store, checkpoint, lake)
+
+    records = spark.read.parquet(os.path.join(topic, "batch-*.parquet"))
+    decoded = replay.decoded_with_broker_time(records)
+    replayed = _as_set(replay.emitted_totals(decoded, 60))
+    assert replayed and _as_set(store.read(schemas.MINUTE_TABLE)) == replayed
+    assert replay.late_records(decoded, 60).count() > 0
+    assert read_lake(spark, lake).count() == records.count()
+
+
+def test_late_event_is_dropped_by_the_current_watermark(spark, scratch):
+    """Batch 1 moves the watermark to 85 s; in batch 2 an event at 50 s
+    belongs to the window [0, 60), already closed, and must not count."""
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    for i, sec in enumerate([0, 100, 50]):
+        msg = {"timestamp": BASE + sec, "id": "x", "antenna_id": "a", "app": "P", "bytes": 1 + 3 * i}
+        ts = datetime.fromtimestamp(BASE + 60 * i + 200, tz=timezone.utc)
+        path = os.path.join(topic, f"tmp-{i}")
+        spark.createDataFrame([(None, json.dumps(msg).encode(), "t", 0, i, ts, 0)],
+                              schemas.BROKER_RECORD).coalesce(1).write.parquet(path)
+        part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        final = os.path.join(topic, f"batch-{i:03d}.parquet")
+        os.rename(os.path.join(path, part), final)
+        os.utime(final, (time.time() - 100 + i, time.time() - 100 + i))
+    store = FileStore(spark, os.path.join(scratch, "store"))
+    _run(spark, topic, store, os.path.join(scratch, "checkpoint"), None)
+    apps = store.read(schemas.MINUTE_TABLE).where(F.col("type") == schemas.APP_BYTES).collect()
+    assert [r.value for r in apps] == [1]
