@@ -145,11 +145,15 @@ def _random_batches(seed=7, batches=25):
     return out
 
 
-def test_random_trace_stream_equals_replay(spark, scratch):
+def test_random_trace_stream_with_restart_equals_replay(spark, scratch):
     topic = os.path.join(scratch, "topic")
     os.makedirs(topic)
     trace = _random_batches()
+    store = FileStore(spark, os.path.join(scratch, "store"))
+    checkpoint, lake = os.path.join(scratch, "checkpoint"), os.path.join(scratch, "lake")
     for i, (broker, values) in enumerate(trace):
+        if i == len(trace) // 2:
+            _run(spark, topic, store, checkpoint, lake)
         ts = datetime.fromtimestamp(broker, tz=timezone.utc)
         rows = [(None, v, "antenna-usage", 0, 1000 * i + j, ts, 0) for j, v in enumerate(values)]
         path = os.path.join(topic, f"tmp-{i:03d}")
@@ -158,8 +162,6 @@ def test_random_trace_stream_equals_replay(spark, scratch):
         final = os.path.join(topic, f"batch-{i:03d}.parquet")
         os.rename(os.path.join(path, part), final)
         os.utime(final, (time.time() - 1000 + i, time.time() - 1000 + i))
-    store = FileStore(spark, os.path.join(scratch, "store"))
-    checkpoint, lake = os.path.join(scratch, "checkpoint"), os.path.join(scratch, "lake")
     _run(spark, topic, store, checkpoint, lake)
 
     records = spark.read.parquet(os.path.join(topic, "batch-*.parquet"))
