@@ -49,9 +49,12 @@ def lake_hour_scan(lake: DataFrame, hour: str | datetime) -> DataFrame:
 
 
 def write_lake(events: DataFrame, path: str) -> None:
-    """Append decoded events to the lake, partitioned by their UTC hour."""
-    (lake_rows(events).write.mode("append")
-        .partitionBy(*schemas.CALENDAR_COLUMNS).parquet(path))
+    """Append decoded events to the lake, partitioned by their UTC hour.
+    Rows are rebalanced by hour first: adaptive execution splits a hot hour
+    into tasks of the advisory partition size and merges small hours, so
+    files come out evenly sized instead of one per task and hour."""
+    (lake_rows(events).hint("rebalance", *schemas.CALENDAR_COLUMNS)
+        .write.mode("append").partitionBy(*schemas.CALENDAR_COLUMNS).parquet(path))
 
 
 def archive_hours(lake: DataFrame, archive_path: str, hours: list[str | datetime]) -> None:
@@ -70,9 +73,9 @@ def archive_hours(lake: DataFrame, archive_path: str, hours: list[str | datetime
 def write_archive(rows: DataFrame, archive_path: str) -> None:
     """Write lake rows into the archive, replacing exactly the hour
     partitions present in ``rows`` (dynamic partition overwrite). Rows are
-    not shuffled by hour: each task writes the hours it read, so a hot hour
-    is written by as many tasks as read it."""
-    (rows.select(*LAKE_COLUMNS)
+    rebalanced by hour: adaptive execution splits a hot hour over several
+    tasks and merges small ones into evenly sized files."""
+    (rows.select(*LAKE_COLUMNS).hint("rebalance", *schemas.CALENDAR_COLUMNS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*schemas.CALENDAR_COLUMNS).parquet(archive_path))
 

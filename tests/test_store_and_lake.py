@@ -106,7 +106,9 @@ def test_compaction_keeps_every_row(spark, scratch):
     for _ in range(3):
         write_lake(_lake_events(spark), lake)
     before = sorted(map(tuple, read_lake(spark, lake).collect()), key=str)
-    assert compact_lake(spark, lake, rows_per_file=2) == 4
+    # hour 19 already holds 3 files of 2 rows; the other three hours have
+    # more files than their rows need
+    assert compact_lake(spark, lake, rows_per_file=2) == 3
     assert compact_lake(spark, lake, rows_per_file=2) == 0
     after = sorted(map(tuple, read_lake(spark, lake).collect()), key=str)
     assert after == before
