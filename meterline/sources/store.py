@@ -162,32 +162,45 @@ class FileStore:
 
         ``df`` is written once, partitioned by hour, into a staging folder;
         each hour then becomes visible with one rename. An hour in ``hours``
-        without rows in ``df`` is emptied. Rows outside ``hours`` are an error.
+        without rows in ``df`` is emptied (if the table holds it at all).
+        Rows outside ``hours`` are an error.
         """
         if table not in HOURLY_TABLES:
             raise ValueError(f"{table!r} is append-only")
         self._require(table)
         hours = sorted({_epoch_hour(h) for h in hours})
         schema = schemas.STORE_TABLES[table]
+        base = self.table_dir(table)
+        existing = self._hour_versions(table)
+        next_version = {h: max(v) + 1 for h, v in existing.items()}
         staging = self._staging()
         micros = F.unix_micros("timestamp")
-        keyed = df.select(*schema.fieldNames()).withColumn(
-            _HOUR_COL, F.floor(micros / F.lit(3_600_000_000)))
-        (keyed.repartition(_HOUR_COL)
-              .write.mode("error").partitionBy(_HOUR_COL).parquet(staging))
+        hour = F.floor(micros / F.lit(3_600_000_000))
+        version = F.lit(0)
+        if next_version:
+            version = F.coalesce(F.create_map(*[x for h, v in next_version.items()
+                                                for x in (F.lit(h), F.lit(v))])[hour], F.lit(0))
+        keyed = df.select(*schema.fieldNames()).withColumns(
+            {_HOUR_COL: hour, "version": version.cast("long")})
+        # An explicit task count keeps adaptive execution from merging the
+        # (small) per-hour outputs into one task that writes every hour in turn.
+        tasks = max(1, min(len(hours), self.spark.sparkContext.defaultParallelism))
+        (keyed.repartition(tasks, _HOUR_COL)
+              .write.mode("error").partitionBy(_HOUR_COL, "version").parquet(staging))
         written = {int(m.group(1)) for m in
                    (_STAGED_HOUR.search(p) for p in self.fs.glob(f"{staging}/{_HOUR_COL}=*")) if m}
         stray = written - set(hours)
         if stray:
             raise ValueError(f"rows outside the hours being replaced: {sorted(stray)[:5]}")
-        base = self.table_dir(table)
-        existing = self._hour_versions(table)
         for h in hours:
-            hour_dir = f"{base}/{_HOUR_COL}={h}"
-            target = f"{hour_dir}/version={max(existing.get(h, {-1: False})) + 1}"
             if h not in existing:
-                self.fs.mkdirs(hour_dir)
-            source = f"{staging}/{_HOUR_COL}={h}"
+                # A new hour: its staged folder (holding version 0) moves in whole.
+                if h in written and not self.fs.rename(f"{staging}/{_HOUR_COL}={h}",
+                                                       f"{base}/{_HOUR_COL}={h}"):
+                    raise OSError(f"could not commit hour {h} of {table}")
+                continue
+            target = f"{base}/{_HOUR_COL}={h}/version={next_version[h]}"
+            source = f"{staging}/{_HOUR_COL}={h}/version={next_version[h]}"
             if h not in written:
                 source = f"{staging}/empty-{h}"
                 self.fs.mkdirs(source)
