@@ -145,7 +145,10 @@ def compact_lake(spark: SparkSession, path: str, rows_per_file: int = 1_000_000)
     salted = salted.withColumn("_slot", F.pmod(F.col("_seq"), F.col("_files"))).drop("_seq")
     run = uuid.uuid4().hex
     staging = f"{path}/_compaction-{run}"
-    (salted.repartition(*cal, "_slot").drop("_files", "_slot")
+    # Each hour's file count is bounded by its slots; an explicit task count
+    # keeps adaptive execution from merging all hours into one writing task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (salted.repartition(tasks, *cal, "_slot").drop("_files", "_slot")
            .write.mode("error").option("maxRecordsPerFile", rows_per_file)
            .partitionBy(*cal).parquet(staging))
     old_root = f"{path}/_replaced-{run}"
