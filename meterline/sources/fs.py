@@ -16,6 +16,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_class = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_class(path).getFileSystem(self._conf)
@@ -30,9 +31,22 @@ class FileSystem:
         self._fs.mkdirs(self._path(p))
 
     def rename(self, src: str, dst: str) -> bool:
-        """Move ``src`` to ``dst``; a single directory rename is atomic on
-        HDFS and POSIX file systems."""
-        return bool(self._fs.rename(self._path(src), self._path(dst)))
+        """Move ``src`` to ``dst`` atomically; False if ``dst`` exists.
+
+        Uses ``FileContext.rename`` without the overwrite option: unlike
+        ``FileSystem.rename``, which moves a folder *into* an existing
+        folder of the target's name, it fails when the target exists, so two
+        writers committing the same folder cannot both succeed."""
+        jvm = self._jvm
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
+        no_options = self._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            context.rename(self._path(src), self._path(dst), no_options)
+            return True
+        except Exception as exc:
+            if "FileAlreadyExistsException" in str(exc) or "already exists" in str(exc):
+                return False
+            raise
 
     def list_dirs(self, p: str) -> list[str]:
         """Names of the visible sub-folders of ``p`` (empty if it is absent)."""

@@ -171,7 +171,12 @@ class FileStore:
         hours = sorted({_epoch_hour(h) for h in hours})
         schema = schemas.STORE_TABLES[table]
         base = self.table_dir(table)
-        existing = self._hour_versions(table)
+        wanted = set(hours)
+        existing = {h: v for h, v in self._hour_versions(table).items() if h in wanted}
+        for path in self.fs.glob(f"{base}/{_HOUR_COL}=*"):
+            m = _STAGED_HOUR.search(path.rstrip("/"))
+            if m and int(m.group(1)) in wanted:
+                existing.setdefault(int(m.group(1)), {-1: False})
         next_version = {h: max(v) + 1 for h, v in existing.items()}
         staging = self._staging()
         micros = F.unix_micros("timestamp")

@@ -117,3 +117,14 @@ def test_compaction_keeps_every_row(spark, scratch):
     assert len(files) == 3
     rows = [spark.read.parquet(os.path.join(hour_dir, f)).count() for f in files]
     assert rows == [2, 2, 2]
+
+
+def test_rename_refuses_an_existing_target(spark, scratch):
+    from meterline.sources.fs import FileSystem
+    fs = FileSystem(spark, scratch)
+    for d in ("a/x", "b"):
+        os.makedirs(os.path.join(scratch, d))
+    assert not fs.rename(os.path.join(scratch, "a"), os.path.join(scratch, "b"))
+    assert os.listdir(os.path.join(scratch, "b")) == []
+    assert fs.rename(os.path.join(scratch, "a"), os.path.join(scratch, "c"))
+    assert os.listdir(os.path.join(scratch, "c")) == ["x"]
