@@ -73,7 +73,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command != "compact-lake" and not (args.store or args.jdbc_url):
+        parser.error("give the serving store: --store FOLDER or --jdbc-url URL")
+    if args.jdbc_url and not (args.jdbc_user and args.jdbc_password_file):
+        parser.error("--jdbc-url needs --jdbc-user and --jdbc-password-file")
     spark = build_session(app_name=f"meterline-{args.command}")
     cmd = args.command
     if cmd == "compact-lake":
