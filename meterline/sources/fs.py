@@ -48,17 +48,6 @@ class FileSystem:
                 return False
             raise
 
-    def list_dirs(self, p: str) -> list[str]:
-        """Names of the visible sub-folders of ``p`` (empty if it is absent)."""
-        if not self.exists(p):
-            return []
-        out = []
-        for status in self._fs.listStatus(self._path(p)):
-            name = status.getPath().getName()
-            if status.isDirectory() and not name.startswith(("_", ".")):
-                out.append(name)
-        return sorted(out)
-
     def glob(self, pattern: str) -> list[str]:
         """Paths matching a glob pattern (one listing call, then one call per
         match: the status's text carries its path)."""
