@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from meterline.functions.decode import decode_frame, is_json_object
 
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One typed event per broker record (copies included), next to the
     record columns in ``keep``. A ``broker_timestamp`` may be kept by naming
