@@ -267,7 +267,8 @@ def stream_to_lake(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         records = file_source(spark, folder, glob, min_partitions=tasks)
         q = start_lake_sink(decoded_stream(records), f"{out}/lake", f"{out}/checkpoint",
-                            name=f"lake_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True})
+                            name=f"lake_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True},
+                            writers_per_hour=2)
         q.awaitTermination()
     return read_lake(spark, f"{out}/lake")
 

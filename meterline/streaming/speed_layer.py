@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline import schemas
 from meterline.operators.messages import decode_messages
 from meterline.operators.metrics import metric_keys
-from meterline.sources.lake import lake_rows
+from meterline.functions.timecols import with_calendar
 from meterline.sources.store import FileStore
 from meterline.streaming.replay import counted_events
 
@@ -152,11 +152,23 @@ def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
 
 
 def start_lake_sink(decoded: DataFrame, lake_path: str, checkpoint: str,
-                    name: str = "speed", trigger: dict | None = None) -> StreamingQuery:
+                    name: str = "speed", trigger: dict | None = None,
+                    writers_per_hour: int | None = None) -> StreamingQuery:
     """Append every decoded record to the lake, partitioned by UTC hour;
-    records without a time go to the null partition."""
-    events = decoded.select(*schemas.USAGE_EVENT.fieldNames())
-    writer = (lake_rows(events).writeStream.format("parquet").queryName(f"{name}_lake")
+    records without a time go to the null partition.
+
+    By default every task writes its own file into each hour it holds. With
+    ``writers_per_hour`` each micro-batch's rows are dealt by hour and by a
+    hash of their broker position (stable on replay) over that many tasks,
+    so an hour gains at most that many files per micro-batch and even a hot
+    hour is still written in parallel."""
+    rows = with_calendar(decoded.select("partition", "offset", *schemas.USAGE_EVENT.fieldNames()))
+    if writers_per_hour:
+        rows = rows.withColumn("_writer", F.pmod(F.xxhash64("partition", "offset"),
+                                                 F.lit(writers_per_hour)))
+        rows = rows.repartition(*schemas.CALENDAR_COLUMNS, "_writer")
+    writer = (rows.select(*schemas.LAKE_ROW.fieldNames())
+              .writeStream.format("parquet").queryName(f"{name}_lake")
               .outputMode("append")
               .partitionBy(*schemas.CALENDAR_COLUMNS)
               .option("path", lake_path)
