@@ -50,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--window-seconds", type=int, default=60)
     s.add_argument("--delay-seconds", type=int, default=15)
     s.add_argument("--trigger", default="1 minute", help="processing-time interval")
+    s.add_argument("--lake-writers-per-hour", type=int, default=4,
+                   help="tasks writing each hour's lake files per micro-batch")
 
     for name in ("batch-hour", "backfill"):
         b = sub.add_parser(name)
@@ -91,7 +93,8 @@ def main(argv: list[str] | None = None) -> int:
         raw = kafka_source(spark, args.bootstrap_servers, args.topic)
         start_speed_layer(raw, store, args.checkpoints, lake_path=args.lake,
                           window_seconds=args.window_seconds, delay_seconds=args.delay_seconds,
-                          trigger={"processingTime": args.trigger})
+                          trigger={"processingTime": args.trigger},
+                          lake_writers_per_hour=args.lake_writers_per_hour)
         spark.streams.awaitAnyTermination()
     elif cmd in ("batch-hour", "backfill"):
         from meterline.plans.batch_layer import run_backfill, run_hour

@@ -119,13 +119,15 @@ class SpeedLayer:
 def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
                       lake_path: str | None = None, window_seconds: int = 60,
                       delay_seconds: int = 15, name: str = "speed",
-                      trigger: dict | None = None, files_per_commit: int = 8) -> SpeedLayer:
+                      trigger: dict | None = None, files_per_commit: int = 8,
+                      lake_writers_per_hour: int | None = None) -> SpeedLayer:
     """Start the metric query (and the lake query when ``lake_path`` is
     given). ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``. Each
     micro-batch's emitted rows, spread over the stateful shuffle's
     partitions, are merged (without a shuffle) into at most
-    ``files_per_commit`` files."""
+    ``files_per_commit`` files; ``lake_writers_per_hour`` bounds the lake
+    files each micro-batch adds to an hour (see :func:`start_lake_sink`)."""
     store.create_tables()
     use_batch_watermark(raw.sparkSession)
     decoded = decoded_stream(raw)
@@ -147,7 +149,8 @@ def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
     metrics_q = writer.start()
     lake_q = None
     if lake_path:
-        lake_q = start_lake_sink(decoded, lake_path, f"{checkpoint_dir}/lake", name, trigger)
+        lake_q = start_lake_sink(decoded, lake_path, f"{checkpoint_dir}/lake", name, trigger,
+                                 writers_per_hour=lake_writers_per_hour)
     return SpeedLayer(metrics_q, lake_q)
 
 
