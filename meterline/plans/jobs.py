@@ -204,6 +204,25 @@ def speed_layer_totals(spark: SparkSession, root: str) -> DataFrame:
     return replay.emitted_totals(_decoded(spark, root), 60)
 
 
+def speed_layer_run(spark: SparkSession, root: str) -> DataFrame:
+    """The speed layer's outputs for the topic, written as it writes them:
+    the emitted one-minute totals committed (under one tag) to a fresh
+    store's minute table, and every decoded record landed in a fresh lake by
+    the streaming lake sink with its own checkpoint. Returns the committed
+    minute rows, read back."""
+    out = fresh_dir(spark, "speed")
+    store = FileStore(spark, f"{out}/store")
+    store.create_tables()
+    store.append(schemas.MINUTE_TABLE, replay.emitted_totals(_decoded(spark, root), 60),
+                 tag="speed-replay")
+    folder, glob = _topic_folder(root)
+    records = file_source(spark, folder, glob, min_partitions=spark.sparkContext.defaultParallelism)
+    start_lake_sink(decoded_stream(records), f"{out}/lake", f"{out}/checkpoints/lake",
+                    name=f"speed_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True},
+                    writers_per_hour=2).awaitTermination()
+    return store.read(schemas.MINUTE_TABLE)
+
+
 def _speed_metric(spark: SparkSession, root: str, metric: str) -> DataFrame:
     col = schemas.SPEED_METRICS[metric]
     return replay.emitted_totals(_decoded(spark, root), 60, metrics={metric: col})
