@@ -189,8 +189,12 @@ def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Broker records whose value is not one whole JSON object."""
-    return undecodable_messages(_messages(spark, root))
+    """Broker records whose value is not one whole JSON object, written to a
+    quarantine table of their own (Parquet under a fresh folder) and
+    returned from it."""
+    path = fresh_dir(spark, "quarantine")
+    undecodable_messages(_messages(spark, root)).write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def minute_totals_rebuild(spark: SparkSession, root: str) -> DataFrame:
