@@ -191,3 +191,16 @@ def test_late_event_is_dropped_by_the_current_watermark(spark, scratch):
     _run(spark, topic, store, os.path.join(scratch, "checkpoint"), None)
     apps = store.read(schemas.MINUTE_TABLE).where(F.col("type") == schemas.APP_BYTES).collect()
     assert [r.value for r in apps] == [1]
+
+
+def test_batch_progress_follows_the_trace(spark):
+    rows = [r for i, b in enumerate(BATCHES) for r in _batch_rows(i, b)]
+    decoded = replay.decoded_with_broker_time(spark.createDataFrame(rows, schemas.BROKER_RECORD))
+    progress = (replay.batch_progress(decoded, 60)
+                .select(F.unix_micros("batch_start").alias("b"), F.unix_micros("watermark").alias("w"),
+                        "records", "counted", "ignored", "late").orderBy("b").collect())
+    marks = [None if r.w is None else r.w // 1_000_000 - BASE for r in progress]
+    assert marks == [None, 45, 59, 59, 60, 61, 61]
+    assert [r.records for r in progress] == [4, 1, 1, 1, 1, 1, 1]
+    assert [r.ignored for r in progress] == [1, 0, 0, 0, 0, 0, 0]
+    assert [r.late for r in progress] == [0, 0, 0, 0, 0, 1, 0]
