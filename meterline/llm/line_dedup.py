@@ -11,7 +11,6 @@ filters allow deletion, so documents can be taken out of the index again.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
