@@ -38,6 +38,10 @@ _FIELDS = "struct<timestamp variant, timestmap variant, bytes variant, " \
           "id variant, app variant, antenna_id variant>"
 _NUMERIC = ("BIGINT", "DOUBLE", "FLOAT")
 
+# Standard JSON, for Spark's JSON reader.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end-of-value"
+
 
 def _json_type(field: Column) -> Column:
     return F.schema_of_variant(field)
@@ -47,7 +51,7 @@ def _as_time(field: Column) -> Column:
     kind = _json_type(field)
     seconds = F.try_variant_get(field, "$", "bigint")
     text = F.try_variant_get(field, "$", "string")
-    from_int = F.when(F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS),
+    from_int = F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS),
                       F.timestamp_seconds(seconds))
     from_text = F.when(text.rlike(_ISO_WITH_OFFSET), F.try_to_timestamp(text))
     return (F.when(kind == "BIGINT", from_int)
@@ -68,8 +72,18 @@ def _as_integer(field: Column) -> Column:
 def parsed_fields(value: Column | str) -> Column:
     """The message's fields as variants; null unless the value is a JSON object."""
     raw = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(raw.cast("string"))
-    return F.try_variant_get(parsed, "$", _FIELDS)
+    text = raw.cast("string")
+    # In an array with an end marker, trailing text or a second object shows.
+    closed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    parsed = F.try_parse_json(closed)
+    is_whole = (F.try_variant_get(parsed, "$[1]", "string") == _END) & F.try_variant_get(parsed, "$[2]", "string").isNull()
+    fields = F.when(is_whole, F.try_variant_get(parsed, "$[0]", _FIELDS))
+    # The variant parser refuses an object that repeats a key. The JSON reader
+    # takes the last one; it is asked only where the first parse gave nothing.
+    parts = F.from_json(closed, "array<string>", _STRICT)
+    is_object = F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))
+    repeats = F.when(is_object & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _END), F.from_json(text, _FIELDS, _STRICT))
+    return F.coalesce(fields, repeats)
 
 
 def is_json_object(value: Column | str) -> Column:

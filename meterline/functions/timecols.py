@@ -19,10 +19,14 @@ _MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
 
 
 def bucket_start(ts: Column | str, seconds: int) -> Column:
-    """Start of the epoch-aligned, half-open bucket of ``seconds`` holding ``ts``."""
+    """Start of the epoch-aligned, half-open bucket of ``seconds`` holding ``ts``.
+
+    The very first bucket starts before the earliest time that Spark can hold;
+    it is given that earliest time instead."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
     size = F.lit(seconds * _MICROS_PER_SECOND)
-    return F.timestamp_micros(micros - F.pmod(micros, size))
+    start = F.coalesce(F.try_subtract(micros, F.pmod(micros, size)), F.lit(-2**63))
+    return F.timestamp_micros(F.when(micros.isNotNull(), start))
 
 
 def calendar_parts(ts: Column | str) -> list[Column]:

@@ -4,6 +4,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from meterline.functions.decode import decode_value, is_json_object
+from meterline.functions.timecols import bucket_start, calendar_parts
 from meterline.operators.messages import decode_messages, undecodable_messages
 from meterline.schemas import BROKER_RECORD
 
@@ -77,3 +79,22 @@ def test_quarantine_lists_only_non_objects(spark):
     out = undecodable_messages(_records(spark, values))
     assert sorted(r.offset for r in out.collect()) == [2, 3, 4, 5, 6]
     assert out.columns == ["partition", "offset", "timestamp", "value"]
+
+
+def test_one_whole_object_only(spark):
+    # Made-up messages that are nearly, or oddly, one JSON object.
+    whole = ['{"bytes":1,"id":"a"}', ' {"bytes":1, "id":"a"}\n', '{"cell":1,"bytes":1,"cell":2,"id":"a"}', '{"bytes":7,"bytes":1,"id":"a"}']
+    broken = ['{"bytes":1,"id":"a"} trailing', '{"bytes":1}{"bytes":1}', '{"bytes":1},{"bytes":1}', '{"bytes":1},"end-of-value"', '[{"bytes":1}]',
+              '"{}"', '{"bytes":1', "", "1", "null", "{'bytes':1}", '{"cell":1,"cell":2} x', '{"a":1,"a":2},{"b":1}']
+    df = spark.createDataFrame([(v, v in whole) for v in whole + broken], "value string, whole boolean")
+    for r in df.select("*", is_json_object("value").alias("found"), decode_value("value").alias("m")).collect():
+        assert r.found == r.whole, r.value
+        assert (r.m.bytes, r.m.id) == ((1, "a") if r.whole else (None, None)), r.value
+
+
+def test_extreme_times_do_not_fail(spark):
+    for seconds in (-2**63, 2**63 - 1, -9223372036854, 9223372036854):
+        df = spark.createDataFrame([('{"timestamp":%d}' % seconds,)], "value string").select(decode_value("value").timestamp.alias("t"))
+        r = df.select(F.unix_micros("t").alias("t"), F.unix_micros(bucket_start("t", 60)).alias("start"), *calendar_parts("t")).first()
+        assert r.t == (seconds * 1_000_000 if abs(seconds) < 10**13 else None)
+        assert (r.start is None) == (r.t is None)
