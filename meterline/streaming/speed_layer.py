@@ -22,8 +22,9 @@ and restores open windows from the state store.
 
 from __future__ import annotations
 
-import hashlib
+import json
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -119,27 +120,29 @@ class SpeedLayer:
 def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
                       lake_path: str | None = None, window_seconds: int = 60,
                       delay_seconds: int = 15, name: str = "speed",
-                      trigger: dict | None = None, files_per_commit: int = 8,
+                      trigger: dict | None = None,
                       lake_writers_per_hour: int | None = None) -> SpeedLayer:
     """Start the metric query (and the lake query when ``lake_path`` is
     given). ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``. Each
-    micro-batch's emitted rows, spread over the stateful shuffle's
-    partitions, are merged (without a shuffle) into at most
-    ``files_per_commit`` files; ``lake_writers_per_hour`` bounds the lake
+    micro-batch's emitted rows are written by the tasks that hold their
+    state; ``lake_writers_per_hour`` bounds the lake
     files each micro-batch adds to an hour (see :func:`start_lake_sink`)."""
     store.create_tables()
     use_batch_watermark(raw.sparkSession)
     decoded = decoded_stream(raw)
     totals = window_totals_stream(decoded, window_seconds, delay_seconds)
 
-    # Batch ids restart with a new checkpoint, so the tag also names the
-    # checkpoint: a replay of the same query is skipped, a new query is not.
-    lineage = hashlib.sha1(f"{checkpoint_dir.rstrip('/')}/metrics".encode()).hexdigest()[:12]
+    # Batch ids restart with a new checkpoint, so the tag also names the query
+    # by the id that its checkpoint keeps: a replay of the same query is
+    # skipped, a new query is not, even from a new checkpoint at the old path.
+    @cache
+    def query_id() -> str:
+        metadata = raw.sparkSession.read.text(f"{checkpoint_dir}/metrics/metadata").first()
+        return json.loads(metadata.value)["id"]
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.append(schemas.MINUTE_TABLE, batch.coalesce(files_per_commit),
-                     tag=f"{name}-{lineage}-{batch_id}")
+        store.append(schemas.MINUTE_TABLE, batch, tag=f"{name}-{query_id()}-{batch_id}")
 
     writer = (totals.writeStream.outputMode("append").queryName(f"{name}_metrics")
               .option("checkpointLocation", f"{checkpoint_dir}/metrics")

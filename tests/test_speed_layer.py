@@ -204,3 +204,16 @@ def test_batch_progress_follows_the_trace(spark):
     assert [r.records for r in progress] == [4, 1, 1, 1, 1, 1, 1]
     assert [r.ignored for r in progress] == [1, 0, 0, 0, 0, 0, 0]
     assert [r.late for r in progress] == [0, 0, 0, 0, 0, 1, 0]
+
+
+def test_a_new_checkpoint_at_an_old_path_loses_nothing(spark, scratch):
+    store, checkpoint = FileStore(spark, os.path.join(scratch, "store")), os.path.join(scratch, "checkpoint")
+    counts = []
+    for topic in ("first", "second"):
+        folder = os.path.join(scratch, topic)
+        os.makedirs(folder)
+        _stage(spark, folder, range(len(BATCHES)))
+        _run(spark, folder, store, checkpoint, None)
+        counts.append(store.read(schemas.MINUTE_TABLE).count())
+        os.rename(checkpoint, f"{checkpoint}-of-{topic}")
+    assert counts[0] > 0 and counts[1] == 2 * counts[0]
