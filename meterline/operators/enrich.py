@@ -2,23 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, functions as F
 
 USER_COLUMNS = ["name", "email", "quota"]
 
 
-def hot_keys(events: DataFrame, key: str, rows_per_task: int) -> dict[str, int]:
-    """Keys with more than ``rows_per_task`` events, each with the number of
-    buckets to split it into. One partial-aggregated pass; at most
-    ``rows / rows_per_task`` keys reach the driver."""
-    counts = (events.where(F.col(key).isNotNull()).groupBy(key).count()
-                    .where(F.col("count") > rows_per_task).collect())
-    return {r[key]: math.ceil(r["count"] / rows_per_task) for r in counts}
-
-
-def enrich_events(events: DataFrame, users: DataFrame, hot_rows_per_task: int | None = None) -> DataFrame:
+def enrich_events(events: DataFrame, users: DataFrame) -> DataFrame:
     """Events joined to the user rows whose ``id`` equals the event ``id``.
 
     The match is exact (case-sensitive, no trimming). Events with a null or
@@ -26,26 +15,11 @@ def enrich_events(events: DataFrame, users: DataFrame, hot_rows_per_task: int |
     repeated events stay repeated. Output columns: the event's columns
     without ``id``, then ``id``, ``name``, ``email`` and ``quota``.
 
-    By default Spark plans the join: the user side is broadcast when its
-    measured size is under the broadcast threshold, otherwise both sides are
-    shuffled on ``id`` and adaptive execution splits skewed partitions. With
-    ``hot_rows_per_task``, devices with more events than that are split
-    explicitly: their events are dealt over several buckets by position in
-    the input (stable on retry, and identical copies are split too) and only
-    their user rows are repeated once per bucket, so no task receives more
-    than about ``hot_rows_per_task`` events of one device.
+    Spark plans the join: the user side is broadcast when its measured size is
+    under the broadcast threshold, otherwise both sides are shuffled on ``id``
+    and adaptive execution splits skewed partitions.
     """
     u = users.select("id", *USER_COLUMNS).where(F.col("id").isNotNull())
     e = events.where(F.col("id").isNotNull())
     event_cols = [c for c in events.columns if c != "id"]
-    if not hot_rows_per_task:
-        return e.join(u, on="id", how="inner").select(*event_cols, "id", *USER_COLUMNS)
-    hot = hot_keys(e, "id", hot_rows_per_task)
-    if not hot:
-        return e.join(u, on="id", how="inner").select(*event_cols, "id", *USER_COLUMNS)
-    buckets = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
-    n = F.coalesce(buckets[F.col("id")], F.lit(1))
-    e = e.withColumn("_bucket", F.pmod(F.monotonically_increasing_id(), n))
-    u = u.withColumn("_bucket", F.explode(F.sequence(F.lit(0), n - 1)))
-    return (e.join(u, on=["id", "_bucket"], how="inner")
-             .select(*event_cols, "id", *USER_COLUMNS))
+    return e.join(u, on="id", how="inner").select(*event_cols, "id", *USER_COLUMNS)

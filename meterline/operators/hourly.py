@@ -70,10 +70,9 @@ def hourly_metrics(events: DataFrame, users: DataFrame,
 
 def hourly_device_bytes(events: DataFrame, users: DataFrame) -> DataFrame:
     """Hourly bytes per registered device (``id_bytes_total``), the batch
-    counterpart of the speed layer's per-device metric. A device counts once
-    per user row with its id, as in the other batch metrics."""
+    counterpart of the speed layer's per-device metric. Each event counts once,
+    however many user rows the device has."""
     partial = _hourly_partials(events, [])
-    rows = users.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
-    return (partial.join(rows, on="id", how="inner")
-                   .select("timestamp", "id", (F.col("bytes") * F.col("_rows")).alias("value"),
+    return (partial.join(users, on="id", how="left_semi")
+                   .select("timestamp", "id", F.col("bytes").alias("value"),
                            F.lit(schemas.DEVICE_BYTES).alias("type")))

@@ -223,7 +223,7 @@ def speed_layer_run(spark: SparkSession, root: str) -> DataFrame:
     records = file_source(spark, folder, glob, min_partitions=spark.sparkContext.defaultParallelism)
     start_lake_sink(decoded_stream(records), f"{out}/lake", f"{out}/checkpoints/lake",
                     name=f"speed_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True},
-                    writers_per_hour=2).awaitTermination()
+                    writers_per_hour=spark.sparkContext.defaultParallelism).awaitTermination()
     return store.read(schemas.MINUTE_TABLE)
 
 
@@ -291,7 +291,7 @@ def stream_to_lake(spark: SparkSession, root: str) -> DataFrame:
         records = file_source(spark, folder, glob, min_partitions=tasks)
         q = start_lake_sink(decoded_stream(records), f"{out}/lake", f"{out}/checkpoint",
                             name=f"lake_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True},
-                            writers_per_hour=2)
+                            writers_per_hour=tasks)
         q.awaitTermination()
     return read_lake(spark, f"{out}/lake")
 

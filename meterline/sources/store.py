@@ -187,10 +187,8 @@ class FileStore:
                                                 for x in (F.lit(h), F.lit(v))])[hour], F.lit(0))
         keyed = df.select(*schema.fieldNames()).withColumns(
             {_HOUR_COL: hour, "version": version.cast("long")})
-        # An explicit task count keeps adaptive execution from merging the
-        # (small) per-hour outputs into one task that writes every hour in turn.
-        tasks = max(1, min(len(hours), self.spark.sparkContext.defaultParallelism))
-        (keyed.repartition(tasks, _HOUR_COL)
+        # Adaptive execution splits a large hour over several tasks and merges small ones.
+        (keyed.hint("rebalance", _HOUR_COL)
               .write.mode("error").partitionBy(_HOUR_COL, "version").parquet(staging))
         written = {int(m.group(1)) for m in
                    (_STAGED_HOUR.search(p) for p in self.fs.glob(f"{staging}/{_HOUR_COL}=*")) if m}

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from meterline import schemas
 from meterline.operators.checks import metric_conservation, registered_usage_gap, unregistered_devices
 from meterline.operators.enrich import enrich_events
-from meterline.operators.hourly import hourly_metric, hourly_metrics
+from meterline.functions.timecols import hour_parts
+from meterline.operators.hourly import hourly_device_bytes, hourly_metric, hourly_metrics
 from meterline.operators.quota import quota_violations, top_over_quota
+from meterline.plans.batch_layer import run_backfill, run_hour
 from meterline.sources.lake import lake_rows
+from meterline.sources.store import FileStore
 
 UTC = timezone.utc
 T0 = datetime(2026, 3, 2, 10, 5, tzinfo=UTC)
@@ -103,11 +106,22 @@ def test_top_over_quota_orders_and_ranks(spark):
         (1, "c@x", 30), (2, "a@x", 10), (3, "a@x", 10), (4, "b@x", 10), (5, "f@x", 7)]
 
 
-def test_split_hot_devices_gives_the_same_join(spark):
-    # One device sends most events, several as identical copies.
-    rows = [(i % 7, "d1") for i in range(40)] + [(5, "d2"), (6, "d7")]
-    users = _users(spark, USERS + [("d1", "Ann", "a@example.com", 100)])
-    plain = enrich_events(_events(spark, rows), users)
-    split = enrich_events(_events(spark, rows), users, hot_rows_per_task=4)
-    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
-    assert split.count() == 81
+def test_device_bytes_count_each_event_once(spark):
+    users = _users(spark, [("d1", "Ann", "a@x", 1), ("d1", "Ann", "b@x", 2), ("d2", None, None, None)])
+    events = _events(spark, [(5, "d1"), (6, "d1"), (7, "d3"), (8, None)])
+    assert [(r.id, r.value) for r in hourly_device_bytes(events, users).collect()] == [("d1", 11)]
+
+
+def test_backfill_keeps_the_archive_of_an_hour_run(spark, scratch):
+    # The second row has calendar parts but no time.
+    parts = hour_parts("2026-02-26T19:00:00Z")
+    at = datetime(2026, 2, 26, 19, 5, tzinfo=timezone.utc)
+    rows = [(7, t, "APP", "d1", "a1", parts["year"], parts["month"], parts["day"], parts["hour"]) for t in (at, None)]
+    lake = spark.createDataFrame(rows, schemas.LAKE_ROW)
+    users, store = _users(spark, [("d1", "Ann", "a@x", 1)]), FileStore(spark, f"{scratch}/store")
+    run_hour(lake, users, store, f"{scratch}/archive", "2026-02-26T19:00:00Z")
+    for _ in range(2):
+        run_backfill(lake, users, store, f"{scratch}/archive")
+        assert spark.read.parquet(f"{scratch}/archive").count() == 2
+        assert store.read(schemas.HOURLY_TABLE).count() == 3
+        assert [tuple(r)[:3] for r in store.read(schemas.QUOTA_TABLE).collect()] == [("a@x", 7, 1)]
