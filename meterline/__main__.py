@@ -50,8 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--window-seconds", type=int, default=60)
     s.add_argument("--delay-seconds", type=int, default=15)
     s.add_argument("--trigger", default="1 minute", help="processing-time interval")
-    s.add_argument("--lake-writers-per-hour", type=int, default=4,
-                   help="tasks writing each hour's lake files per micro-batch")
+    s.add_argument("--lake-writers-per-hour", type=int,
+                   help="at most so many lake files per hour and micro-batch; every task writes its own by default")
 
     for name in ("batch-hour", "backfill"):
         b = sub.add_parser(name)
@@ -118,6 +118,8 @@ def main(argv: list[str] | None = None) -> int:
         records = spark.read.parquet(args.records).select(*schemas.BROKER_RECORD.fieldNames())
         totals = replay.emitted_totals(replay.decoded_with_broker_time(records))
         store.create_tables()
+        if not store.read(schemas.MINUTE_TABLE).isEmpty():
+            sys.exit("the minute table has rows, which a rebuild would double; rebuild into a new store")
         store.append(schemas.MINUTE_TABLE, totals, tag=args.tag)
     return 0
 

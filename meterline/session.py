@@ -49,12 +49,15 @@ def build_session(master: str | None = None, app_name: str = "meterline",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Where the session has none (a local run), a fresh local folder is made
-    and registered, so lineage cuts and job outputs still have a home.
+    Where a local session has none, a fresh local folder is made and
+    registered. On a cluster that is an error: executors would write to their
+    own disks.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="meterline-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -57,8 +57,9 @@ class FileSystem:
         out = []
         for status in statuses:
             m = _STATUS_PATH.search(status.toString())
-            if m:
-                out.append(m.group(1))
+            if not m:
+                raise OSError(f"no path in file status {status.toString()!r}")
+            out.append(m.group(1))
         return out
 
     def delete(self, p: str) -> None:
