@@ -296,6 +296,15 @@ def stream_to_lake(spark: SparkSession, root: str) -> DataFrame:
     return read_lake(spark, f"{out}/lake")
 
 
+def topic_quota_report(spark: SparkSession, root: str) -> DataFrame:
+    """Both layers end to end: land the topic in a fresh lake by stream, run
+    the batch layer over every landed hour and return its over-quota report."""
+    out = fresh_dir(spark, "end-to-end")
+    store = FileStore(spark, f"{out}/store")
+    run_backfill(stream_to_lake(spark, root), _users(spark, root), store, f"{out}/archive")
+    return store.read(schemas.QUOTA_TABLE)
+
+
 def provision_store(spark: SparkSession, root: str) -> DataFrame:
     """Create the serving tables in a fresh store, load ``user_metadata`` as
     the seed users (each id once), provision again, and read the users back."""
