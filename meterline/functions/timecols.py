@@ -9,8 +9,9 @@ calendar values instead of failing.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from typing import Iterable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from meterline.schemas import CALENDAR_COLUMNS
 
@@ -68,3 +69,22 @@ def hour_parts(hour: str | datetime) -> dict[str, int]:
     """The lake partition values of one UTC hour."""
     h = parse_hour(hour)
     return {"year": h.year, "month": h.month, "day": h.day, "hour": h.hour}
+
+
+def _epoch_seconds(ts: datetime) -> int:
+    return int((ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)).timestamp())
+
+
+def hours_frame(spark: SparkSession, hours: DataFrame | Iterable[datetime]) -> DataFrame:
+    """``hours`` as a DataFrame with one ``timestamp`` column."""
+    if isinstance(hours, DataFrame):
+        return hours.select("timestamp")
+    seconds = spark.createDataFrame([(_epoch_seconds(h),) for h in hours], "s bigint")
+    return seconds.select(F.timestamp_seconds("s").alias("timestamp"))
+
+
+def at_hours(df: DataFrame, hours: DataFrame | Iterable[datetime]) -> DataFrame:
+    """The rows of ``df`` whose ``timestamp`` is exactly one of ``hours``."""
+    if isinstance(hours, DataFrame):
+        return df.join(hours.select("timestamp"), on="timestamp", how="left_semi").select(*df.columns)
+    return df.where(F.col("timestamp").isin([F.timestamp_seconds(F.lit(_epoch_seconds(h))) for h in hours]))

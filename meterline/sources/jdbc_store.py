@@ -8,8 +8,9 @@ on the driver then moves them into the serving table:
 - ``append``: ``INSERT INTO t SELECT ... FROM staging`` together with the
   commit tag in ``meterline_commits``; a tag already recorded is skipped, so
   a replayed micro-batch adds nothing.
-- ``replace_hours``: ``DELETE`` the hours, then ``INSERT`` the staged rows,
-  in one transaction: readers see the old or the new rows of an hour.
+- ``replace_hours``: ``DELETE`` the hours, which are staged as a table too,
+  then ``INSERT`` the staged rows, in one transaction: readers see the old or
+  the new rows of an hour.
 
 Reads go through Spark's JDBC source, which pushes filters down and can read
 in parallel on a numeric or time column (``read_options``).
@@ -18,24 +19,18 @@ in parallel on a numeric or time column (``read_options``).
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
-from typing import Iterable, Union
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meterline import schemas
+from meterline.functions.timecols import at_hours, hours_frame
+from meterline.sources.store import Hours
 
 _COMMITS = "meterline_commits"
 _HOURLY = (schemas.HOURLY_TABLE, schemas.QUOTA_TABLE)
 _APPEND = (schemas.MINUTE_TABLE, schemas.USER_TABLE)
 
 
-def _hour_start(h: Union[datetime, int]) -> datetime:
-    if isinstance(h, int):
-        return datetime.fromtimestamp(h * 3600, tz=timezone.utc)
-    return (h if h.tzinfo else h.replace(tzinfo=timezone.utc)).astimezone(timezone.utc)
-
-
 class JdbcStore:
     """Serving tables in one database schema reached through ``url``."""
 
@@ -60,15 +55,11 @@ class JdbcStore:
         conn.setAutoCommit(False)
         return conn
 
-    def _execute(self, conn, sql: str, params: list) -> int:
+    def _execute(self, conn, sql: str, params: list[str]) -> int:
         stmt = conn.prepareStatement(sql)
         try:
             for i, p in enumerate(params, start=1):
-                if isinstance(p, datetime):
-                    millis = int(p.timestamp() * 1000)
-                    stmt.setTimestamp(i, self.spark.sparkContext._jvm.java.sql.Timestamp(millis))
-                else:
-                    stmt.setString(i, p)
+                stmt.setString(i, p)
             return stmt.executeUpdate()
         finally:
             stmt.close()
@@ -114,18 +105,16 @@ class JdbcStore:
             c, f"CREATE TABLE IF NOT EXISTS {_COMMITS} (tag VARCHAR(256) PRIMARY KEY)", []))
         return created
 
-    def read(self, table: str, hours: Iterable[Union[datetime, int]] | None = None) -> DataFrame:
+    def read(self, table: str, hours: Hours | None = None) -> DataFrame:
         schema = schemas.STORE_TABLES[table]
         df = (self.spark.read.format("jdbc").options(url=self.url, dbtable=table, **self._props)
               .options(**self.read_options).load())
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if hours is not None:
-            df = df.where(F.col("timestamp").isin(*[_hour_start(h) for h in hours]))
-        return df
+        return df if hours is None else at_hours(df, hours)
 
     def _stage(self, table: str, df: DataFrame) -> str:
         staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
-        self._write(df.select(*schemas.STORE_TABLES[table].fieldNames()), staging, "errorifexists")
+        self._write(df, staging, "errorifexists")
         return staging
 
     def _drop(self, staging: str) -> None:
@@ -136,7 +125,7 @@ class JdbcStore:
             raise ValueError(f"{table!r} is replaced by hour, not appended")
         tag = tag or uuid.uuid4().hex
         cols = ", ".join(f'"{c}"' for c in schemas.STORE_TABLES[table].fieldNames())
-        staging = self._stage(table, df)
+        staging = self._stage(table, df.select(*schemas.STORE_TABLES[table].fieldNames()))
 
         def commit(conn) -> bool:
             recorded = self._execute(
@@ -151,20 +140,20 @@ class JdbcStore:
         finally:
             self._drop(staging)
 
-    def replace_hours(self, table: str, df: DataFrame, hours: Iterable[Union[datetime, int]]) -> None:
+    def replace_hours(self, table: str, df: DataFrame, hours: Hours) -> None:
         if table not in _HOURLY:
             raise ValueError(f"{table!r} is append-only")
-        starts = sorted({_hour_start(h) for h in hours})
         cols = ", ".join(f'"{c}"' for c in schemas.STORE_TABLES[table].fieldNames())
-        staging = self._stage(table, df)
-        holders = ", ".join("?" for _ in starts)
+        staging = self._stage(table, df.select(*schemas.STORE_TABLES[table].fieldNames()))
+        staged_hours = self._stage(f"{table}_hours", hours_frame(self.spark, hours).distinct())
 
         def swap(conn) -> None:
-            if starts:
-                self._execute(conn, f'DELETE FROM {table} WHERE "timestamp" IN ({holders})', starts)
+            self._execute(conn, f'DELETE FROM {table} WHERE "timestamp" IN '
+                                f'(SELECT "timestamp" FROM {staged_hours})', [])
             self._execute(conn, f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}", [])
 
         try:
             self._transaction(swap)
         finally:
             self._drop(staging)
+            self._drop(staged_hours)

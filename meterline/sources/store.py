@@ -1,50 +1,40 @@
 """The serving store: the four serving tables on files, with atomic commits.
 
-Tables and their layout under the store root:
-
-- ``bytes`` (one-minute metrics) and ``user_metadata`` are append-only. Each
-  append is one commit folder ``commit=<tag>``, written to a staging folder
-  and moved into place with a single rename, so a reader sees all of it or
-  none. A tag that is already present is skipped: replaying a micro-batch
-  with the same tag adds nothing.
-- ``bytes_hourly`` and ``user_quota_limit`` are replaced an hour at a time.
-  Each hour lives under ``epoch_hour=<n>/version=<v>``; a rerun writes a new
-  version and renames it into place, and readers take the newest version of
-  every hour. So readers see either the old or the new rows of an hour, and
-  rerunning an hour never duplicates it.
-
-Older versions are kept, so a long-running reader of an older version keeps
-working; pruning them is left to the operator's retention policy.
+Every write is one commit folder, written to a staging folder and moved into
+place with a single rename, so a reader sees all of it or none.
+
+- ``bytes`` (one-minute metrics) and ``user_metadata`` are append-only, in
+  folders ``commit=<tag>``. A tag that is already present is skipped:
+  replaying a micro-batch with the same tag adds nothing.
+- ``bytes_hourly`` and ``user_quota_limit`` are replaced an hour at a time, in
+  folders ``version=<n>`` that hold the new rows and the list of hours they
+  replace. Readers take the rows of each hour from the newest version that
+  lists it, so a run over any number of hours is one commit, and rerunning it
+  never duplicates a row.
+
+Older versions are kept, so a long-running reader keeps working; pruning them
+is left to the operator's retention policy.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime
 from typing import Iterable, Union
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from meterline import schemas
+from meterline.functions.timecols import at_hours, hours_frame
 from meterline.sources.fs import FileSystem
 
 APPEND_TABLES = (schemas.MINUTE_TABLE, schemas.USER_TABLE)
 HOURLY_TABLES = (schemas.HOURLY_TABLE, schemas.QUOTA_TABLE)
 
-_HOUR_COL = "epoch_hour"
-_VERSION_PATH = re.compile(rf"/{_HOUR_COL}=(-?\d+)/version=(\d+)(/|$)")
-_STAGED_HOUR = re.compile(rf"/{_HOUR_COL}=(-?\d+)$")
+_VERSION = StructField("version", LongType())
 
-
-def _epoch_hour(ts: datetime | int) -> int:
-    """Hours since the epoch of a UTC hour (given as a datetime or already as
-    an epoch-hour number, which also covers hours past Python's year 9999)."""
-    if isinstance(ts, int):
-        return ts
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=timezone.utc)
-    return int(ts.timestamp()) // 3600
+Hours = Union[DataFrame, Iterable[datetime]]
 
 
 class FileStore:
@@ -89,51 +79,40 @@ class FileStore:
     def _empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], schemas.STORE_TABLES[table])
 
-    def _read_dirs(self, table: str, base: str, dirs: list[str]) -> DataFrame:
-        schema = schemas.STORE_TABLES[table]
-        if not dirs:
-            return self._empty(table)
-        df = (self.spark.read.option("basePath", base)
-              .schema(schema).parquet(*dirs))
-        return df.select(*schema.fieldNames())
+    def _read_dirs(self, base: str, dirs: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.option("basePath", base).schema(schema).parquet(*dirs)
 
-    def _hour_versions(self, table: str) -> dict[int, dict[int, bool]]:
-        """For each stored hour, its versions and whether each holds data
-        files (two listings for the whole table)."""
-        base = self.table_dir(table)
-        versions: dict[int, dict[int, bool]] = {}
-        for path in self.fs.glob(f"{base}/{_HOUR_COL}=*/version=*"):
-            m = _VERSION_PATH.search(path)
-            if m:
-                versions.setdefault(int(m.group(1)), {})[int(m.group(2))] = False
-        for path in self.fs.glob(f"{base}/{_HOUR_COL}=*/version=*/part-*"):
-            m = _VERSION_PATH.search(path)
-            if m and int(m.group(1)) in versions:
-                versions[int(m.group(1))][int(m.group(2))] = True
-        return versions
-
-    def latest_hour_dirs(self, table: str, hours: Iterable[Union[datetime, int]] | None = None) -> list[str]:
-        """Folders of the newest version of each hour (only ``hours`` if given)."""
-        base = self.table_dir(table)
-        wanted = None if hours is None else {_epoch_hour(h) for h in hours}
-        out = []
-        for hour, versions in sorted(self._hour_versions(table).items()):
-            if wanted is not None and hour not in wanted:
-                continue
-            newest = max(versions)
-            if versions[newest]:
-                out.append(f"{base}/{_HOUR_COL}={hour}/version={newest}")
-        return out
-
-    def read(self, table: str, hours: Iterable[Union[datetime, int]] | None = None) -> DataFrame:
-        """The table's current rows, with its own schema. For hourly tables,
-        ``hours`` limits the read to those hours' folders."""
+    def commits(self, table: str) -> list[str]:
+        """The tags committed to an append-only table."""
+        return [path.split("commit=")[-1] for path in self.fs.glob(f"{self.table_dir(table)}/commit=*")]
+
+    def _read_hourly(self, table: str, hours: Hours | None) -> DataFrame:
+        base, schema = self.table_dir(table), schemas.STORE_TABLES[table]
+        versions = self.fs.glob(f"{base}/version=*")
+        if not versions:
+            return self._empty(table)
+        rows = self._read_dirs(base, [f"{v}/rows" for v in versions],
+                               StructType(schema.fields + [_VERSION]))
+        listed = self._read_dirs(base, [f"{v}/hours" for v in versions],
+                                 StructType([schema["timestamp"], _VERSION]))
+        if hours is not None:
+            rows, listed = at_hours(rows, hours), at_hours(listed, hours)
+        newest = listed.groupBy("timestamp").agg(F.max("version").alias("version"))
+        return rows.join(newest, on=["timestamp", "version"]).select(*schema.fieldNames())
+
+    def read(self, table: str, hours: Hours | None = None, commits: list[str] | None = None) -> DataFrame:
+        """The table's current rows, with its own schema. ``hours`` (times, or
+        a DataFrame with a ``timestamp`` column) limits an hourly table to
+        rows of exactly those times; ``commits`` limits an append-only table
+        to those tags."""
         self._require(table)
-        base = self.table_dir(table)
         if table in HOURLY_TABLES:
-            return self._read_dirs(table, base, self.latest_hour_dirs(table, hours))
-        commits = self.fs.glob(f"{base}/commit=*")
-        return self._read_dirs(table, base, commits)
+            return self._read_hourly(table, hours)
+        tags = self.commits(table) if commits is None else commits
+        if not tags:
+            return self._empty(table)
+        base, schema = self.table_dir(table), schemas.STORE_TABLES[table]
+        return self._read_dirs(base, [f"{base}/commit={t}" for t in tags], schema).select(*schema.fieldNames())
 
     # -- writes -----------------------------------------------------------
     def append(self, table: str, df: DataFrame, tag: str | None = None) -> bool:
@@ -157,56 +136,27 @@ class FileStore:
             raise OSError(f"could not commit {staging} to {target}")
         return True
 
-    def replace_hours(self, table: str, df: DataFrame, hours: Iterable[Union[datetime, int]]) -> None:
-        """Make ``df``'s rows the whole content of each hour in ``hours``.
+    def replace_hours(self, table: str, df: DataFrame, hours: Hours) -> None:
+        """Make ``df``'s rows the whole content of ``hours`` in one commit.
 
-        ``df`` is written once, partitioned by hour, into a staging folder;
-        each hour then becomes visible with one rename. An hour in ``hours``
-        without rows in ``df`` is emptied (if the table holds it at all).
-        Rows outside ``hours`` are an error.
+        ``hours`` are times, or a DataFrame with a ``timestamp`` column. A
+        stored row is replaced if its timestamp is exactly one of them; an
+        hour without rows in ``df`` is emptied. Rows of ``df`` at other times
+        are an error.
         """
         if table not in HOURLY_TABLES:
             raise ValueError(f"{table!r} is append-only")
         self._require(table)
-        hours = sorted({_epoch_hour(h) for h in hours})
-        schema = schemas.STORE_TABLES[table]
-        base = self.table_dir(table)
-        wanted = set(hours)
-        existing = {h: v for h, v in self._hour_versions(table).items() if h in wanted}
-        for path in self.fs.glob(f"{base}/{_HOUR_COL}=*"):
-            m = _STAGED_HOUR.search(path.rstrip("/"))
-            if m and int(m.group(1)) in wanted:
-                existing.setdefault(int(m.group(1)), {-1: False})
-        next_version = {h: max(v) + 1 for h, v in existing.items()}
         staging = self._staging()
-        micros = F.unix_micros("timestamp")
-        hour = F.floor(micros / F.lit(3_600_000_000))
-        version = F.lit(0)
-        if next_version:
-            version = F.coalesce(F.create_map(*[x for h, v in next_version.items()
-                                                for x in (F.lit(h), F.lit(v))])[hour], F.lit(0))
-        keyed = df.select(*schema.fieldNames()).withColumns(
-            {_HOUR_COL: hour, "version": version.cast("long")})
-        # Adaptive execution splits a large hour over several tasks and merges small ones.
-        (keyed.hint("rebalance", _HOUR_COL)
-              .write.mode("error").partitionBy(_HOUR_COL, "version").parquet(staging))
-        written = {int(m.group(1)) for m in
-                   (_STAGED_HOUR.search(p) for p in self.fs.glob(f"{staging}/{_HOUR_COL}=*")) if m}
-        stray = written - set(hours)
-        if stray:
-            raise ValueError(f"rows outside the hours being replaced: {sorted(stray)[:5]}")
-        for h in hours:
-            if h not in existing:
-                # A new hour: its staged folder (holding version 0) moves in whole.
-                if h in written and not self.fs.rename(f"{staging}/{_HOUR_COL}={h}",
-                                                       f"{base}/{_HOUR_COL}={h}"):
-                    raise OSError(f"could not commit hour {h} of {table}")
-                continue
-            target = f"{base}/{_HOUR_COL}={h}/version={next_version[h]}"
-            source = f"{staging}/{_HOUR_COL}={h}/version={next_version[h]}"
-            if h not in written:
-                source = f"{staging}/empty-{h}"
-                self.fs.mkdirs(source)
-            if not self.fs.rename(source, target):
-                raise OSError(f"could not commit hour {h} of {table}: {target} exists")
-        self.fs.delete(staging)
+        hours_frame(self.spark, hours).distinct().write.mode("error").parquet(f"{staging}/hours")
+        # Adaptive execution sizes the files; sorted rows let readers of one hour skip most of them.
+        (df.select(*schemas.STORE_TABLES[table].fieldNames()).hint("rebalance")
+           .sortWithinPartitions("timestamp").write.mode("error").parquet(f"{staging}/rows"))
+        listed, rows = (self.spark.read.parquet(f"{staging}/{part}") for part in ("hours", "rows"))
+        stray = rows.join(listed, on="timestamp", how="left_anti")
+        if not stray.isEmpty():
+            raise ValueError(f"rows outside the hours being replaced in {table}")
+        base = self.table_dir(table)
+        version = 1 + max((int(v.split("version=")[-1]) for v in self.fs.glob(f"{base}/version=*")), default=0)
+        while not self.fs.rename(staging, f"{base}/version={version}"):
+            version += 1  # another writer took the number

@@ -16,9 +16,6 @@ class FakeStatement:
     def setString(self, i, v):
         self.params[i] = v
 
-    def setTimestamp(self, i, v):
-        self.params[i] = v
-
     def executeUpdate(self):
         self.conn.log.append((self.sql, dict(self.params)))
         if self.conn.fail_on and self.conn.fail_on in self.sql:
@@ -94,7 +91,7 @@ def test_replace_deletes_the_hours_then_inserts_in_one_transaction(spark, store)
     store.replace_hours(schemas.HOURLY_TABLE, spark.createDataFrame([], schemas.METRIC), [hour])
     (conn,) = store.conns
     assert [s.split()[0] for s, _ in conn.log] == ["DELETE", "INSERT"]
-    assert conn.log[0][1][1].getTime() == int(hour.timestamp() * 1000) and conn.committed
+    assert "FROM bytes_hourly_hours_stage_x" in conn.log[0][0] and conn.committed
 
 
 def test_failed_replace_rolls_back(spark, store):
@@ -112,3 +109,12 @@ def test_wrong_table_kind_is_refused(spark, store):
         store.append(schemas.HOURLY_TABLE, df)
     with pytest.raises(ValueError):
         store.replace_hours(schemas.MINUTE_TABLE, df, [])
+
+
+def test_hours_past_year_9999_are_replaced(spark, store, monkeypatch):
+    staged = {}
+    monkeypatch.setattr(store, "_stage", lambda table, df: staged.update({table: df}) or table)
+    far = spark.sql("SELECT timestamp_seconds(1772409600000) AS timestamp")
+    store.replace_hours(schemas.HOURLY_TABLE, spark.createDataFrame([], schemas.METRIC), far)
+    hours = staged["bytes_hourly_hours"].selectExpr("unix_seconds(timestamp) AS s").collect()
+    assert [r.s for r in hours] == [1772409600000]

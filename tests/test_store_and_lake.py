@@ -4,6 +4,7 @@ and user loading."""
 import os
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline import schemas
@@ -44,6 +45,18 @@ def test_replace_hours_swaps_one_hour_and_reruns_change_nothing(spark, scratch):
     assert _rows(store.read(schemas.HOURLY_TABLE, hours=[H2])) == [r for r in before if r[1] == "b"]
 
 
+def test_rows_between_hours_stay_when_their_hour_is_replaced(spark, scratch):
+    store = FileStore(spark, os.path.join(scratch, "store"))
+    store.create_tables()
+    half_past = H1.replace(minute=30)
+    stored = _metrics(spark, [(H1, "a", 1, "app_bytes_total"), (half_past, "b", 2, "app_bytes_total")])
+    store.replace_hours(schemas.HOURLY_TABLE, stored, stored)
+    store.replace_hours(schemas.HOURLY_TABLE, _metrics(spark, [(H1, "c", 3, "app_bytes_total")]), [H1])
+    assert [r[1] for r in _rows(store.read(schemas.HOURLY_TABLE))] == ["c", "b"]
+    with pytest.raises(ValueError):
+        store.replace_hours(schemas.HOURLY_TABLE, stored, [H1])
+
+
 def test_append_with_a_committed_tag_adds_nothing(spark, scratch):
     store = FileStore(spark, os.path.join(scratch, "store"))
     store.create_tables()
