@@ -30,7 +30,7 @@ from meterline.sources.lake import archive_hours, lake_hour_scan, read_lake
 from meterline.sources.store import FileStore
 from meterline.streaming import replay
 from meterline.streaming.speed_layer import (
-    decoded_stream, file_source, start_lake_sink, start_topic_copy,
+    decoded_stream, file_source, start_lake_sink, start_late_sink, start_speed_layer, start_topic_copy,
 )
 
 
@@ -208,28 +208,40 @@ def speed_layer_totals(spark: SparkSession, root: str) -> DataFrame:
     return replay.emitted_totals(_decoded(spark, root), 60)
 
 
+def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
+    folder, glob = _topic_folder(root)
+    return file_source(spark, folder, glob, min_partitions=spark.sparkContext.defaultParallelism)
+
+
+def run_speed_layer(spark: SparkSession, root: str, store: FileStore, checkpoint: str, **options) -> None:
+    """Run the speed layer's streaming queries over the stored topic until
+    they have read all of it; ``options`` go to ``start_speed_layer``."""
+    watermarks = replay.batch_watermarks(_decoded(spark, root))
+    layer = start_speed_layer(_topic_stream(spark, root), store, checkpoint, watermarks=watermarks,
+                              name=f"speed_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True}, **options)
+    for query in layer.queries():
+        query.awaitTermination()
+
+
 def speed_layer_run(spark: SparkSession, root: str) -> DataFrame:
-    """The speed layer's outputs for the topic, written as it writes them:
-    the emitted one-minute totals committed (under one tag) to a fresh
-    store's minute table, and every decoded record landed in a fresh lake by
-    the streaming lake sink with its own checkpoint. Returns the committed
-    minute rows, read back."""
+    """The speed layer over the topic: its one-minute totals in a fresh
+    store's minute table (returned) and every decoded record in a fresh lake."""
     out = fresh_dir(spark, "speed")
     store = FileStore(spark, f"{out}/store")
-    store.create_tables()
-    store.append(schemas.MINUTE_TABLE, replay.emitted_totals(_decoded(spark, root), 60),
-                 tag="speed-replay")
-    folder, glob = _topic_folder(root)
-    records = file_source(spark, folder, glob, min_partitions=spark.sparkContext.defaultParallelism)
-    start_lake_sink(decoded_stream(records), f"{out}/lake", f"{out}/checkpoints/lake",
-                    name=f"speed_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True},
-                    writers_per_hour=spark.sparkContext.defaultParallelism).awaitTermination()
+    run_speed_layer(spark, root, store, f"{out}/checkpoints", lake_path=f"{out}/lake",
+                    lake_writers_per_hour=spark.sparkContext.defaultParallelism)
     return store.read(schemas.MINUTE_TABLE)
 
 
+def _streamed(spark: SparkSession, root: str, table: str = schemas.MINUTE_TABLE, **options) -> DataFrame:
+    out = fresh_dir(spark, "speed")
+    store = FileStore(spark, f"{out}/store")
+    run_speed_layer(spark, root, store, f"{out}/checkpoints", **options)
+    return store.read(table)
+
+
 def _speed_metric(spark: SparkSession, root: str, metric: str) -> DataFrame:
-    col = schemas.SPEED_METRICS[metric]
-    return replay.emitted_totals(_decoded(spark, root), 60, metrics={metric: col})
+    return _streamed(spark, root, metrics={metric: schemas.SPEED_METRICS[metric]})
 
 
 def stream_antenna_bytes(spark: SparkSession, root: str) -> DataFrame:
@@ -249,15 +261,24 @@ def stream_app_bytes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_five_minute_totals(spark: SparkSession, root: str) -> DataFrame:
     """The speed layer's three metrics over five-minute windows."""
-    return replay.emitted_totals(_decoded(spark, root), 300)
+    return _streamed(spark, root, window_seconds=300)
+
+
+def live_quota_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Emails whose usage passed a quota within an hour, with the minute, as
+    the speed layer raises them."""
+    return _streamed(spark, root, schemas.ALERT_TABLE, alert_users=_users(spark, root),
+                     metrics={schemas.DEVICE_BYTES: "id"})
 
 
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
-    """Records the speed layer drops as late, also written to a side table
+    """Records the speed layer drops as late, streamed into a side table
     (Parquet under a fresh folder) and returned from it."""
-    path = fresh_dir(spark, "late-events")
-    replay.late_records(_decoded(spark, root), 60).write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    out = fresh_dir(spark, "late-events")
+    watermarks = replay.batch_watermarks(_decoded(spark, root))
+    start_late_sink(decoded_stream(_topic_stream(spark, root)), watermarks, f"{out}/data",
+                    f"{out}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return spark.read.parquet(f"{out}/data")
 
 
 def stream_watermark_progress(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,8 @@ QUOTA_REPORT = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
+QUOTA_ALERT = T.StructType(QUOTA_REPORT.fields + [T.StructField("crossed_at", T.TimestampType())])
+
 # Metric names stored in the `type` column, and the event column each groups by.
 ANTENNA_BYTES = "antenna_bytes_total"
 APP_BYTES = "app_bytes_total"
@@ -65,9 +67,11 @@ MINUTE_TABLE = "bytes"
 HOURLY_TABLE = "bytes_hourly"
 QUOTA_TABLE = "user_quota_limit"
 USER_TABLE = "user_metadata"
+ALERT_TABLE = "quota_alerts"
 STORE_TABLES = {
     MINUTE_TABLE: METRIC,
     HOURLY_TABLE: METRIC,
     QUOTA_TABLE: QUOTA_REPORT,
     USER_TABLE: USER,
+    ALERT_TABLE: QUOTA_ALERT,
 }

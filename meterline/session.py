@@ -14,9 +14,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # One watermark both drops late events and closes windows (the speed
-    # layer has a single stateful operator); see speed_layer.use_batch_watermark.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -28,7 +28,7 @@ from meterline.sources.store import Hours
 
 _COMMITS = "meterline_commits"
 _HOURLY = (schemas.HOURLY_TABLE, schemas.QUOTA_TABLE)
-_APPEND = (schemas.MINUTE_TABLE, schemas.USER_TABLE)
+_APPEND = (schemas.MINUTE_TABLE, schemas.USER_TABLE, schemas.ALERT_TABLE)
 
 
 class JdbcStore:

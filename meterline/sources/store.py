@@ -1,10 +1,10 @@
-"""The serving store: the four serving tables on files, with atomic commits.
+"""The serving store: the serving tables on files, with atomic commits.
 
 Every write is one commit folder, written to a staging folder and moved into
 place with a single rename, so a reader sees all of it or none.
 
-- ``bytes`` (one-minute metrics) and ``user_metadata`` are append-only, in
-  folders ``commit=<tag>``. A tag that is already present is skipped:
+- ``bytes`` (one-minute metrics), ``quota_alerts`` and ``user_metadata`` are
+  append-only, in folders ``commit=<tag>``. A tag that is already present is skipped:
   replaying a micro-batch with the same tag adds nothing.
 - ``bytes_hourly`` and ``user_quota_limit`` are replaced an hour at a time, in
   folders ``version=<n>`` that hold the new rows and the list of hours they
@@ -29,7 +29,7 @@ from meterline import schemas
 from meterline.functions.timecols import at_hours, hours_frame
 from meterline.sources.fs import FileSystem
 
-APPEND_TABLES = (schemas.MINUTE_TABLE, schemas.USER_TABLE)
+APPEND_TABLES = (schemas.MINUTE_TABLE, schemas.USER_TABLE, schemas.ALERT_TABLE)
 HOURLY_TABLES = (schemas.HOURLY_TABLE, schemas.QUOTA_TABLE)
 
 _VERSION = StructField("version", LongType())

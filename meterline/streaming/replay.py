@@ -55,23 +55,26 @@ def _window_end(start, window_seconds: int):
     return F.timestamp_micros(F.unix_micros(start) + F.lit(window_seconds * _MICROS))
 
 
-def with_watermarks(decoded: DataFrame, window_seconds: int = 60, delay_seconds: int = 15,
-                    trigger_seconds: int = 60, max_ahead_seconds: int = 86_400) -> DataFrame:
-    """Counted events with their micro-batch's watermark and two flags:
-    ``late`` (dropped: the window ended at or before the watermark in force)
-    and ``closed`` (the window ends at or before the final watermark, so the
-    stream has emitted it). The counted events are checkpointed so that the
-    watermark table and the flagged rows share one decode."""
-    events = counted_events(decoded, max_ahead_seconds).withColumn(
-        "_batch", bucket_start("broker_timestamp", trigger_seconds))
+def batch_watermarks(decoded: DataFrame, delay_seconds: int = 15, trigger_seconds: int = 60,
+                     max_ahead_seconds: int = 86_400) -> DataFrame:
+    """The watermark in force in each micro-batch (``_batch``, its broker
+    minute) of a stored topic. One small row per minute, checkpointed."""
     checkpoint_root(decoded.sparkSession)
-    events = events.checkpoint(eager=True)
-    per_batch = events.groupBy("_batch").agg(F.max("timestamp").alias("_batch_max"))
-    window_end = _window_end(bucket_start("timestamp", window_seconds), window_seconds)
-    return (events.join(_batch_marks(per_batch, delay_seconds), on="_batch", how="inner")
-                  .withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
-                  .withColumn("closed", window_end <= F.col("_final"))
-                  .drop("_batch", "_final"))
+    per_batch = (counted_events(decoded, max_ahead_seconds)
+                 .groupBy(bucket_start("broker_timestamp", trigger_seconds).alias("_batch"))
+                 .agg(F.max("timestamp").alias("_batch_max")))
+    return _batch_marks(per_batch, delay_seconds).drop("_final").checkpoint()
+
+
+def flag_late(counted: DataFrame, watermarks: DataFrame, window_seconds: int = 60,
+              trigger_seconds: int = 60) -> DataFrame:
+    """``counted`` events with ``late``: whether their window had closed by
+    the watermark of their own micro-batch. Works on streams too."""
+    end = _window_end(bucket_start("timestamp", window_seconds), window_seconds)
+    return (counted.withColumn("_batch", bucket_start("broker_timestamp", trigger_seconds))
+                   .join(watermarks, on="_batch")
+                   .withColumn("late", F.coalesce(end <= F.col("watermark"), F.lit(False)))
+                   .drop("_batch", "watermark"))
 
 
 def emitted_totals(decoded: DataFrame, window_seconds: int = 60, delay_seconds: int = 15,
@@ -107,10 +110,10 @@ def emitted_totals(decoded: DataFrame, window_seconds: int = 60, delay_seconds:
                 .select("timestamp", "id", "value", "type"))
 
 
-def late_records(decoded: DataFrame, window_seconds: int = 60, delay_seconds: int = 15,
-                 **schedule) -> DataFrame:
-    """Records the speed layer drops because their window had closed."""
-    return (with_watermarks(decoded, window_seconds, delay_seconds, **schedule)
+def late_records(decoded: DataFrame, watermarks: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """Records the speed layer drops because their window had closed, given
+    the topic's :func:`batch_watermarks`. ``decoded`` may be a stream."""
+    return (flag_late(counted_events(decoded), watermarks, window_seconds)
             .where(F.col("late"))
             .select("partition", "offset", F.col("timestamp").alias("event_time"),
                     F.col("broker_timestamp").alias("broker_time"), "id", "bytes"))

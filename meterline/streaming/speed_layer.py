@@ -16,6 +16,11 @@ source in production (:func:`kafka_source`) or a file stream of records
   Parquet lake by the file sink, whose log makes a restart write nothing
   twice.
 
+A stored topic need not be replayed minute by minute: given the watermark of
+each broker minute (:func:`meterline.streaming.replay.batch_watermarks`), the
+metric query drops exactly the events that were late in their own minute and
+reads the topic in as few micro-batches as the source gives it.
+
 Each query has its own checkpoint; a restart resumes from the stored offsets
 and restores open windows from the state store.
 """
@@ -23,6 +28,8 @@ and restores open windows from the state store.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -31,10 +38,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline import schemas
 from meterline.operators.messages import decode_messages
+from meterline.operators.alerts import new_alerts
 from meterline.operators.metrics import metric_keys
 from meterline.functions.timecols import with_calendar
 from meterline.sources.store import FileStore
-from meterline.streaming.replay import counted_events
+from meterline.streaming.replay import counted_events, flag_late, late_records
 
 
 def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -75,10 +83,15 @@ def decoded_stream(raw: DataFrame) -> DataFrame:
 
 def window_totals_stream(decoded: DataFrame, window_seconds: int = 60, delay_seconds: int = 15,
                          max_ahead_seconds: int = 86_400,
-                         metrics: dict[str, str] | None = None) -> DataFrame:
-    """Watermarked per-window byte totals for every metric in ``metrics``."""
+                         metrics: dict[str, str] | None = None,
+                         watermarks: DataFrame | None = None) -> DataFrame:
+    """Watermarked per-window byte totals for every metric in ``metrics``.
+    With ``watermarks``, events late in their own broker minute are dropped
+    first (see the module's text on stored topics)."""
     metrics = metrics or schemas.SPEED_METRICS
     counted = counted_events(decoded, max_ahead_seconds)
+    if watermarks is not None:
+        counted = flag_late(counted, watermarks, window_seconds).where(~F.col("late"))
     exploded = counted.select("timestamp", "bytes", F.explode(metric_keys(metrics)).alias("k"))
     return (exploded.withWatermark("timestamp", f"{delay_seconds} seconds")
                     .groupBy(F.window("timestamp", f"{window_seconds} seconds"), "k.type", "k.id")
@@ -86,8 +99,9 @@ def window_totals_stream(decoded: DataFrame, window_seconds: int = 60, delay_sec
                     .select(F.col("window.start").alias("timestamp"), "id", "value", "type"))
 
 
-def use_batch_watermark(spark: SparkSession) -> None:
-    """Drop late events with the watermark in force for the current batch.
+@contextmanager
+def single_watermark(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside drop late events with the current batch's watermark.
 
     Since Spark 3.4, a query that may chain stateful operators filters late
     events with the previous batch's watermark while it evicts windows with
@@ -95,8 +109,15 @@ def use_batch_watermark(spark: SparkSession) -> None:
     current watermark has already closed. The speed layer has a single
     stateful operator; in single-watermark mode one watermark (the latest
     event time of all earlier batches minus the delay) both drops late
-    events and closes windows. Read when a query starts."""
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    events and closes windows. A query keeps the setting it starts with; the
+    session gets its own back."""
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 @dataclass
@@ -121,17 +142,22 @@ def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
                       lake_path: str | None = None, window_seconds: int = 60,
                       delay_seconds: int = 15, name: str = "speed",
                       trigger: dict | None = None,
-                      lake_writers_per_hour: int | None = None) -> SpeedLayer:
+                      lake_writers_per_hour: int | None = None,
+                      metrics: dict[str, str] | None = None,
+                      watermarks: DataFrame | None = None,
+                      alert_users: DataFrame | None = None) -> SpeedLayer:
     """Start the metric query (and the lake query when ``lake_path`` is
     given). ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``. Each
     micro-batch's emitted rows are written by the tasks that hold their
     state; ``lake_writers_per_hour`` bounds the lake
-    files each micro-batch adds to an hour (see :func:`start_lake_sink`)."""
+    files each micro-batch adds to an hour (see :func:`start_lake_sink`).
+    ``watermarks`` are those of a stored topic. With ``alert_users`` each
+    micro-batch also commits the quota alerts that its minutes raise."""
     store.create_tables()
-    use_batch_watermark(raw.sparkSession)
     decoded = decoded_stream(raw)
-    totals = window_totals_stream(decoded, window_seconds, delay_seconds)
+    totals = window_totals_stream(decoded, window_seconds, delay_seconds, metrics=metrics,
+                                  watermarks=watermarks)
 
     # Batch ids restart with a new checkpoint, so the tag also names the query
     # by the id that its checkpoint keeps: a replay of the same query is
@@ -142,14 +168,20 @@ def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
         return json.loads(metadata.value)["id"]
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.append(schemas.MINUTE_TABLE, batch, tag=f"{name}-{query_id()}-{batch_id}")
+        tag = f"{name}-{query_id()}-{batch_id}"
+        store.append(schemas.MINUTE_TABLE, batch, tag=tag)
+        if alert_users is not None:
+            emitted = store.read(schemas.MINUTE_TABLE, commits=[tag])
+            alerts = new_alerts(emitted, store.read(schemas.MINUTE_TABLE), alert_users)
+            store.append(schemas.ALERT_TABLE, alerts, tag=tag)
 
     writer = (totals.writeStream.outputMode("append").queryName(f"{name}_metrics")
               .option("checkpointLocation", f"{checkpoint_dir}/metrics")
               .foreachBatch(commit))
     if trigger:
         writer = writer.trigger(**trigger)
-    metrics_q = writer.start()
+    with single_watermark(raw.sparkSession):
+        metrics_q = writer.start()
     lake_q = None
     if lake_path:
         lake_q = start_lake_sink(decoded, lake_path, f"{checkpoint_dir}/lake", name, trigger,
@@ -184,6 +216,17 @@ def start_lake_sink(decoded: DataFrame, lake_path: str, checkpoint: str,
     return writer.start()
 
 
+def start_late_sink(decoded: DataFrame, watermarks: DataFrame, path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Append the records of a stored topic that the speed layer drops as
+    late to a side table (Parquet at ``path``)."""
+    writer = (late_records(decoded, watermarks).writeStream.format("parquet").outputMode("append")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def start_topic_copy(raw: DataFrame, path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Deliver every broker record once, unchanged, into Parquet at ``path``."""

@@ -57,7 +57,7 @@ def test_in_order_stream_equals_batch_windows(spark):
     closed = replay.window_totals(decoded, 60).where(
         F.unix_micros("timestamp") + F.lit(60_000_000) <= F.lit(final_mark))
     assert _rows(replay.emitted_totals(decoded, 60)) == _rows(closed)
-    assert replay.late_records(decoded, 60).count() == 0
+    assert replay.late_records(decoded, replay.batch_watermarks(decoded)).count() == 0
 
 
 def test_command_line_provisions_and_runs_an_hour(spark, scratch):

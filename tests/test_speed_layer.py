@@ -90,7 +90,7 @@ def test_stream_emits_closed_windows_and_survives_restart(spark, scratch):
     records = spark.read.parquet(topic)
     decoded = replay.decoded_with_broker_time(records)
     assert _as_set(replay.emitted_totals(decoded, 60)) == expected
-    late = replay.late_records(decoded, 60).collect()
+    late = replay.late_records(decoded, replay.batch_watermarks(decoded)).collect()
     assert [(r.bytes, r.offset) for r in late] == [(128, 500)]
 
     landed = read_lake(spark, lake)
@@ -168,7 +168,7 @@ def test_random_trace_stream_with_restart_equals_replay(spark, scratch):
     decoded = replay.decoded_with_broker_time(records)
     replayed = _as_set(replay.emitted_totals(decoded, 60))
     assert replayed and _as_set(store.read(schemas.MINUTE_TABLE)) == replayed
-    assert replay.late_records(decoded, 60).count() > 0
+    assert replay.late_records(decoded, replay.batch_watermarks(decoded)).count() > 0
     assert read_lake(spark, lake).count() == records.count()
 
 
