@@ -6,7 +6,7 @@ Commands
   backfill      run the batch layer for every hour in the lake
   provision     create the serving tables and load seed users
   load-users    load arriving user records (new ids only)
-  compact-lake  rewrite the lake's hours into few large files
+  compact-lake  merge newly landed files of the lake into few large ones
   rebuild-minutes  recompute the speed layer's minute table from the topic
 
 The store is a folder (``--store``) or a database (``--jdbc-url`` with
@@ -66,7 +66,6 @@ def _parser() -> argparse.ArgumentParser:
 
     c = sub.add_parser("compact-lake")
     c.add_argument("--lake", required=True)
-    c.add_argument("--rows-per-file", type=int, default=1_000_000)
 
     r = sub.add_parser("rebuild-minutes")
     r.add_argument("--records", required=True, help="Parquet broker records of the topic")
@@ -85,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
     cmd = args.command
     if cmd == "compact-lake":
         from meterline.sources.lake import compact_lake
-        print(f"rewrote {compact_lake(spark, args.lake, args.rows_per_file)} hour partitions")
+        print(f"merged {compact_lake(spark, args.lake)} commits")
         return 0
     store = _store(spark, args)
     if cmd == "speed-layer":
@@ -98,7 +97,8 @@ def main(argv: list[str] | None = None) -> int:
         spark.streams.awaitAnyTermination()
     elif cmd in ("batch-hour", "backfill"):
         from meterline.plans.batch_layer import run_backfill, run_hour
-        lake = spark.read.parquet(args.lake)
+        from meterline.sources.lake import read_lake
+        lake = read_lake(spark, args.lake)
         store.create_tables()
         users = store.read(schemas.USER_TABLE)
         if cmd == "batch-hour":

@@ -15,15 +15,16 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meterline import schemas
+from meterline.functions.timecols import bucket_start
 from meterline.operators import checks, hourly, serving
 from meterline.operators.enrich import enrich_events
 from meterline.operators.hourly import hourly_metric, hourly_metrics
 from meterline.operators.messages import decode_messages, undecodable_messages
 from meterline.operators.quota import device_quota_violations, quota_violations, top_over_quota
-from meterline.plans.batch_layer import lake_hours, run_backfill, run_hour
+from meterline.plans.batch_layer import lake_hours, refresh_hours, run_backfill, run_hour, write_hours
 from meterline.session import fresh_dir
 from meterline.sources import tables
 from meterline.sources.lake import archive_hours, lake_hour_scan, read_lake
@@ -106,6 +107,22 @@ def batch_backfill(spark: SparkSession, root: str) -> DataFrame:
     return run_backfill(_lake(spark, root), _users(spark, root), store, f"{out}/archive")
 
 
+def refresh_late_hours(spark: SparkSession, root: str, wait_minutes: int = 15) -> DataFrame:
+    """Hourly totals that change when hours are rerun for late records. Each
+    hour's first run sees the topic's records up to ``wait_minutes`` after the
+    hour; only hours with later ones are rerun."""
+    events = replay.decoded_with_broker_time(_messages(spark, root)).where("timestamp IS NOT NULL")
+    users = _users(spark, root)
+    first_run = F.timestamp_micros(F.unix_micros("broker_timestamp")
+                                   - F.lit((60 + wait_minutes) * 60_000_000))
+    on_time = first_run < bucket_start("timestamp", 3600)
+    store = FileStore(spark, fresh_dir(spark, "store"))
+    store.create_tables()
+    early = events.where(on_time)
+    write_hours(early, users, store, lake_hours(early).checkpoint())
+    return refresh_hours(events, users, store, lake_hours(events.where(~on_time)).checkpoint())
+
+
 def batch_hour(spark: SparkSession, root: str, hour: str | datetime) -> DataFrame:
     """The batch layer for one hour, into a fresh store and archive."""
     out = fresh_dir(spark, "batch")
@@ -168,12 +185,6 @@ def stored_metric_duplicates(spark: SparkSession, root: str) -> DataFrame:
                                      "bytes_stream": _minutes(spark, root)})
 
 
-def read_serving_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Both stored metric tables in full, tagged with their table name."""
-    return serving.serving_tables({"bytes_hourly": _hourly(spark, root),
-                                   "bytes_stream": _minutes(spark, root)})
-
-
 # -- the usage topic ----------------------------------------------------------
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_messages(spark, root)
@@ -208,16 +219,19 @@ def speed_layer_totals(spark: SparkSession, root: str) -> DataFrame:
     return replay.emitted_totals(_decoded(spark, root), 60)
 
 
-def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
+def topic_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The stored usage topic as a stream of broker records."""
     folder, glob = _topic_folder(root)
     return file_source(spark, folder, glob, min_partitions=spark.sparkContext.defaultParallelism)
 
 
-def run_speed_layer(spark: SparkSession, root: str, store: FileStore, checkpoint: str, **options) -> None:
-    """Run the speed layer's streaming queries over the stored topic until
-    they have read all of it; ``options`` go to ``start_speed_layer``."""
-    watermarks = replay.batch_watermarks(_decoded(spark, root))
-    layer = start_speed_layer(_topic_stream(spark, root), store, checkpoint, watermarks=watermarks,
+def run_speed_layer(topic: DataFrame, records: DataFrame, store: FileStore, checkpoint: str,
+                    **options) -> None:
+    """Run the speed layer's queries over a stored topic until they have read
+    all of it. ``topic`` streams the ``records``; ``options`` go to
+    ``start_speed_layer``."""
+    watermarks = replay.batch_watermarks(replay.decoded_with_broker_time(records))
+    layer = start_speed_layer(topic, store, checkpoint, watermarks=watermarks,
                               name=f"speed_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True}, **options)
     for query in layer.queries():
         query.awaitTermination()
@@ -228,7 +242,7 @@ def speed_layer_run(spark: SparkSession, root: str) -> DataFrame:
     store's minute table (returned) and every decoded record in a fresh lake."""
     out = fresh_dir(spark, "speed")
     store = FileStore(spark, f"{out}/store")
-    run_speed_layer(spark, root, store, f"{out}/checkpoints", lake_path=f"{out}/lake",
+    run_speed_layer(topic_stream(spark, root), _messages(spark, root), store, f"{out}/checkpoints", lake_path=f"{out}/lake",
                     lake_writers_per_hour=spark.sparkContext.defaultParallelism)
     return store.read(schemas.MINUTE_TABLE)
 
@@ -236,7 +250,7 @@ def speed_layer_run(spark: SparkSession, root: str) -> DataFrame:
 def _streamed(spark: SparkSession, root: str, table: str = schemas.MINUTE_TABLE, **options) -> DataFrame:
     out = fresh_dir(spark, "speed")
     store = FileStore(spark, f"{out}/store")
-    run_speed_layer(spark, root, store, f"{out}/checkpoints", **options)
+    run_speed_layer(topic_stream(spark, root), _messages(spark, root), store, f"{out}/checkpoints", **options)
     return store.read(table)
 
 
@@ -276,7 +290,7 @@ def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
     (Parquet under a fresh folder) and returned from it."""
     out = fresh_dir(spark, "late-events")
     watermarks = replay.batch_watermarks(_decoded(spark, root))
-    start_late_sink(decoded_stream(_topic_stream(spark, root)), watermarks, f"{out}/data",
+    start_late_sink(decoded_stream(topic_stream(spark, root)), watermarks, f"{out}/data",
                     f"{out}/checkpoint", trigger={"availableNow": True}).awaitTermination()
     return spark.read.parquet(f"{out}/data")
 

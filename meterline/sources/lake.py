@@ -3,7 +3,12 @@
 The lake is Parquet partitioned by the UTC ``year/month/day/hour`` of each
 event's time; events without a time land in the null partition. Readers of
 one hour filter on the four partition columns, which Spark turns into
-partition pruning, so an hour scan lists and reads only that hour's folder.
+partition pruning, so an hour scan reads only that hour's folders.
+
+Rows land in commit folders ``commit=<tag>`` that hold such partitions; each
+appears with a single rename. Compaction merges commits into a new one, which
+names those that it replaces, so :func:`read_lake` gives every row exactly
+once at any time, also while a stream goes on landing records.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meterline import schemas
 from meterline.functions.timecols import hour_parts, with_calendar
@@ -19,14 +25,38 @@ from meterline.sources.fs import FileSystem
 
 LAKE_COLUMNS = schemas.LAKE_ROW.fieldNames()
 
+_COMPACTED = "compacted-"
+_REPLACED = "_replaced"
+
 
 def lake_rows(events: DataFrame) -> DataFrame:
     """Decoded events with their UTC calendar parts, in lake column order."""
     return with_calendar(events).select(*LAKE_COLUMNS)
 
 
+def _commits(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """Tags of the lake's current commits: compacted ones, and those not compacted yet."""
+    tags = [p.split("commit=")[-1] for p in FileSystem(spark, path).glob(f"{path}/commit=*")]
+    merged = [t for t in tags if t.startswith(_COMPACTED)]
+    if not merged:
+        return [], tags
+    lists = spark.read.text([f"{path}/commit={t}/{_REPLACED}" for t in merged])
+    replaced = {r.value for r in lists.collect()}  # one tag for each micro-batch
+    return merged, [t for t in tags if t not in replaced and t not in merged]
+
+
+def _read_commits(spark: SparkSession, path: str, tags: list[str]) -> DataFrame:
+    schema = StructType(schemas.LAKE_ROW.fields + [StructField("commit", StringType())])
+    return (spark.read.option("basePath", path).schema(schema)
+            .parquet(*[f"{path}/commit={t}" for t in tags]).select(*LAKE_COLUMNS))
+
+
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a partitioned lake folder, with its partition columns."""
+    """All current rows of a lake, with their partition columns. A folder
+    without commits, such as the archive, is read as plain Parquet."""
+    merged, fresh = _commits(spark, path)
+    if merged or fresh:
+        return _read_commits(spark, path, merged + fresh)
     return spark.read.schema(schemas.LAKE_ROW).parquet(path).select(*LAKE_COLUMNS)
 
 
@@ -48,13 +78,27 @@ def lake_hour_scan(lake: DataFrame, hour: str | datetime) -> DataFrame:
     return lake.where(hour_predicate(hour)).select(*LAKE_COLUMNS)
 
 
+def land_rows(rows: DataFrame, path: str, tag: str, replaces: list[str] | None = None) -> bool:
+    """Add lake rows as the commit ``tag``. Nothing is written, and False
+    returned, if the lake holds that commit already."""
+    spark = rows.sparkSession
+    fs, target = FileSystem(spark, path), f"{path}/commit={tag}"
+    if fs.exists(target):
+        return False
+    staging = f"{path}/_staging/{uuid.uuid4().hex}"
+    (rows.select(*LAKE_COLUMNS).write.mode("error")
+         .partitionBy(*schemas.CALENDAR_COLUMNS).parquet(staging))
+    if replaces:
+        spark.createDataFrame([(t,) for t in replaces], "tag string").coalesce(1).write.text(f"{staging}/{_REPLACED}")
+    return fs.rename(staging, target)
+
+
 def write_lake(events: DataFrame, path: str) -> None:
     """Append decoded events to the lake, partitioned by their UTC hour.
     Rows are rebalanced by hour first: adaptive execution splits a hot hour
     into tasks of the advisory partition size and merges small hours, so
     files come out evenly sized instead of one per task and hour."""
-    (lake_rows(events).hint("rebalance", *schemas.CALENDAR_COLUMNS)
-        .write.mode("append").partitionBy(*schemas.CALENDAR_COLUMNS).parquet(path))
+    land_rows(lake_rows(events).hint("rebalance", *schemas.CALENDAR_COLUMNS), path, uuid.uuid4().hex)
 
 
 def archive_hours(lake: DataFrame, archive_path: str, hours: list[str | datetime]) -> None:
@@ -80,85 +124,19 @@ def write_archive(rows: DataFrame, archive_path: str) -> None:
          .partitionBy(*schemas.CALENDAR_COLUMNS).parquet(archive_path))
 
 
-def _hour_folders(fs: FileSystem, root: str) -> list[str]:
-    """``year=/month=/day=/hour=`` folders under ``root``, relative to it."""
-    prefix = root.rstrip("/")
-    found = fs.glob(f"{prefix}/year=*/month=*/day=*/hour=*")
-    return ["/".join(p.rstrip("/").split("/")[-4:]) for p in found]
-
-
-def _hours_to_compact(lake: DataFrame, rows_per_file: int) -> list[dict]:
-    """Hours whose files outnumber what their rows need, found by a Spark job
-    over file footers (one row per hour reaches the driver)."""
-    cal = schemas.CALENDAR_COLUMNS
-    per_file = (lake.select(*cal, F.input_file_name().alias("_file"))
-                    .groupBy(*cal, "_file").agg(F.count(F.lit(1)).alias("_rows")))
-    per_hour = (per_file.groupBy(*cal)
-                        .agg(F.count(F.lit(1)).alias("_files"), F.sum("_rows").alias("_rows"))
-                        .where(F.col("_files") > F.ceil(F.col("_rows") / F.lit(rows_per_file))))
-    return [r.asDict() for r in per_hour.select(*cal).collect()]
-
-
-def _hour_match(hours: list[dict]):
-    cond = None
-    for h in hours:
-        c = None
-        for name in schemas.CALENDAR_COLUMNS:
-            e = F.col(name).eqNullSafe(F.lit(h[name]).cast("int"))
-            c = e if c is None else c & e
-        cond = c if cond is None else cond | c
-    return cond
-
+def compact_lake(spark: SparkSession, path: str) -> int:
+    """Merge the commits landed since the last compaction into one with few
+    files per hour, keeping every row and its partition. Returns the number
+    of commits merged; a rerun with nothing new merges none.
 
-def compact_lake(spark: SparkSession, path: str, rows_per_file: int = 1_000_000) -> int:
-    """Rewrite the hour partitions of the lake at ``path`` that hold more
-    files than their rows need into files of about ``rows_per_file`` rows,
-    keeping every row and its partition. Hours already compact are not
-    read, so a rerun rewrites nothing.
-
-    Each rewritten hour gets ``ceil(rows / rows_per_file)`` files. Rows are
-    dealt over them by their position in the input split (stable when a task
-    is retried), so a hot hour, even one made of many identical copies, is
-    written by many tasks instead of one. The new files are written to a
-    staging folder beside the partitions and each hour folder is then
-    swapped in; the replaced files are moved under ``_replaced-<run>``
-    (hidden from readers) for the operator to drop once no reader needs
-    them. Returns the number of hour partitions rewritten. A lake carrying a
-    streaming sink log (``_spark_metadata``) lists its files in that log and
-    is refused.
+    Commits landed meanwhile are left for the next compaction, so it can run
+    beside the stream. Adaptive execution splits a hot hour over several files
+    and merges small ones. The replaced commits stay on disk for running
+    readers; drop them once no reader needs them, but keep the merged ones.
+    Run one compaction of a lake at a time.
     """
-    fs = FileSystem(spark, path)
-    if fs.exists(f"{path}/_spark_metadata"):
-        raise ValueError("lake has a streaming sink log; compact a copy instead")
-    cal = schemas.CALENDAR_COLUMNS
-    hours = _hours_to_compact(read_lake(spark, path), rows_per_file)
-    if not hours:
-        return 0
-    lake = (read_lake(spark, path).where(_hour_match(hours))
-            .withColumn("_seq", F.monotonically_increasing_id()))
-    counts = (lake.groupBy(*cal).agg(F.count(F.lit(1)).alias("_rows"))
-                  .select(*[F.col(c).alias(f"_part_{c}") for c in cal], "_rows"))
-    files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
-    on = [F.col(c).eqNullSafe(F.col(f"_part_{c}")) for c in cal]
-    salted = (lake.join(counts, on=on, how="inner")
-                  .select(*LAKE_COLUMNS, "_seq", files.alias("_files")))
-    salted = salted.withColumn("_slot", F.pmod(F.col("_seq"), F.col("_files"))).drop("_seq")
-    run = uuid.uuid4().hex
-    staging = f"{path}/_compaction-{run}"
-    # Each hour's file count is bounded by its slots; an explicit task count
-    # keeps adaptive execution from merging all hours into one writing task.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (salted.repartition(tasks, *cal, "_slot").drop("_files", "_slot")
-           .write.mode("error").option("maxRecordsPerFile", rows_per_file)
-           .partitionBy(*cal).parquet(staging))
-    old_root = f"{path}/_replaced-{run}"
-    leaves = _hour_folders(fs, staging)
-    for parent in sorted({leaf.rsplit("/", 1)[0] for leaf in leaves}):
-        fs.mkdirs(f"{old_root}/{parent}")
-        fs.mkdirs(f"{path}/{parent}")
-    for leaf in leaves:
-        fs.rename(f"{path}/{leaf}", f"{old_root}/{leaf}")
-        if not fs.rename(f"{staging}/{leaf}", f"{path}/{leaf}"):
-            raise OSError(f"could not swap in compacted partition {leaf}")
-    fs.delete(staging)
-    return len(leaves)
+    _, fresh = _commits(spark, path)
+    if fresh:
+        rows = _read_commits(spark, path, fresh).hint("rebalance", *schemas.CALENDAR_COLUMNS)
+        land_rows(rows, path, f"{_COMPACTED}{uuid.uuid4().hex}", replaces=fresh)
+    return len(fresh)

@@ -10,11 +10,9 @@ source in production (:func:`kafka_source`) or a file stream of records
   aggregation (one ``(type, id)`` row per metric and event). Append mode
   emits each window once, after the watermark passes its end; every
   micro-batch is committed to the store's minute table under a tag made of
-  the query name, its checkpoint and the batch id, so a replayed batch adds
-  nothing.
-- lake: every decoded record, late or not, appended to the hour-partitioned
-  Parquet lake by the file sink, whose log makes a restart write nothing
-  twice.
+  the query's id and the batch id, so a replayed batch adds nothing.
+- lake: every decoded record, late or not, landed in the hour-partitioned
+  Parquet lake, one commit per micro-batch with such a tag.
 
 A stored topic need not be replayed minute by minute: given the watermark of
 each broker minute (:func:`meterline.streaming.replay.batch_watermarks`), the
@@ -28,7 +26,7 @@ and restores open windows from the state store.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
@@ -41,6 +39,7 @@ from meterline.operators.messages import decode_messages
 from meterline.operators.alerts import new_alerts
 from meterline.operators.metrics import metric_keys
 from meterline.functions.timecols import with_calendar
+from meterline.sources.lake import land_rows
 from meterline.sources.store import FileStore
 from meterline.streaming.replay import counted_events, flag_late, late_records
 
@@ -138,6 +137,17 @@ class SpeedLayer:
             q.stop()
 
 
+def _batch_tags(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
+    """Names micro-batches by the query's id, kept in its checkpoint, and the
+    batch id: a replayed batch has its old tag, while a new checkpoint, even
+    at an old path, gives new ones."""
+    @cache
+    def query_id() -> str:
+        return json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
+
+    return lambda batch_id: f"{query_id()}-{batch_id}"
+
+
 def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
                       lake_path: str | None = None, window_seconds: int = 60,
                       delay_seconds: int = 15, name: str = "speed",
@@ -159,16 +169,10 @@ def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
     totals = window_totals_stream(decoded, window_seconds, delay_seconds, metrics=metrics,
                                   watermarks=watermarks)
 
-    # Batch ids restart with a new checkpoint, so the tag also names the query
-    # by the id that its checkpoint keeps: a replay of the same query is
-    # skipped, a new query is not, even from a new checkpoint at the old path.
-    @cache
-    def query_id() -> str:
-        metadata = raw.sparkSession.read.text(f"{checkpoint_dir}/metrics/metadata").first()
-        return json.loads(metadata.value)["id"]
+    tag_of = _batch_tags(raw.sparkSession, f"{checkpoint_dir}/metrics")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{name}-{query_id()}-{batch_id}"
+        tag = tag_of(batch_id)
         store.append(schemas.MINUTE_TABLE, batch, tag=tag)
         if alert_users is not None:
             emitted = store.read(schemas.MINUTE_TABLE, commits=[tag])
@@ -205,12 +209,15 @@ def start_lake_sink(decoded: DataFrame, lake_path: str, checkpoint: str,
         rows = rows.withColumn("_writer", F.pmod(F.xxhash64("partition", "offset"),
                                                  F.lit(writers_per_hour)))
         rows = rows.repartition(*schemas.CALENDAR_COLUMNS, "_writer")
+    tag_of = _batch_tags(decoded.sparkSession, checkpoint)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_rows(batch, lake_path, tag_of(batch_id))
+
     writer = (rows.select(*schemas.LAKE_ROW.fieldNames())
-              .writeStream.format("parquet").queryName(f"{name}_lake")
-              .outputMode("append")
-              .partitionBy(*schemas.CALENDAR_COLUMNS)
-              .option("path", lake_path)
-              .option("checkpointLocation", checkpoint))
+              .writeStream.outputMode("append").queryName(f"{name}_lake")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(land))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -14,7 +14,7 @@ from meterline import schemas
 from meterline.sources.lake import read_lake
 from meterline.sources.store import FileStore
 from meterline.streaming import replay
-from meterline.streaming.speed_layer import file_source, start_speed_layer
+from meterline.streaming.speed_layer import file_source, kafka_source, start_speed_layer
 
 BASE = 1772409600  # 2026-03-02 00:00:00 UTC
 
@@ -206,6 +206,47 @@ def test_batch_progress_follows_the_trace(spark):
     assert [r.late for r in progress] == [0, 0, 0, 0, 0, 1, 0]
 
 
+def test_a_batch_committed_but_not_checkpointed_adds_nothing_again(spark, scratch):
+    topic, checkpoint = os.path.join(scratch, "topic"), os.path.join(scratch, "checkpoint")
+    os.makedirs(topic)
+    _stage(spark, topic, range(len(BATCHES)))
+    store, lake = FileStore(spark, os.path.join(scratch, "store")), os.path.join(scratch, "lake")
+    _run(spark, topic, store, checkpoint, lake)
+    before = _as_set(store.read(schemas.MINUTE_TABLE)), read_lake(spark, lake).count()
+    for query in ("metrics", "lake"):
+        log = os.path.join(checkpoint, query, "commits")
+        last = max(int(f) for f in os.listdir(log) if f.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            os.rename(os.path.join(log, name), os.path.join(scratch, f"{query}-{name}"))
+    _run(spark, topic, store, checkpoint, lake)
+    assert (_as_set(store.read(schemas.MINUTE_TABLE)), read_lake(spark, lake).count()) == before
+
+
+class _Reader:
+    """Records what a stream reader is asked for."""
+
+    def __init__(self):
+        self.asked = {}
+
+    def format(self, name):
+        self.asked["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.asked[key] = value
+        return self
+
+    def load(self):
+        return self.asked
+
+
+def test_kafka_source_subscribes_from_the_earliest_offsets():
+    spark = type("Session", (), {"readStream": _Reader()})()
+    assert kafka_source(spark, "broker:9092", "usage", minPartitions="64") == {
+        "format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "usage",
+        "startingOffsets": "earliest", "minPartitions": "64"}
+
+
 def test_a_new_checkpoint_at_an_old_path_loses_nothing(spark, scratch):
     store, checkpoint = FileStore(spark, os.path.join(scratch, "store")), os.path.join(scratch, "checkpoint")
     counts = []

@@ -114,22 +114,22 @@ def test_archive_replaces_only_its_hours(spark, scratch):
     assert sorted(r.bytes for r in read_lake(spark, archive).collect()) == [10, 10, 20]
 
 
-def test_compaction_keeps_every_row(spark, scratch):
+def test_compaction_keeps_every_row_beside_running_readers_and_writers(spark, scratch):
     lake = os.path.join(scratch, "lake")
     for _ in range(3):
         write_lake(_lake_events(spark), lake)
-    before = sorted(map(tuple, read_lake(spark, lake).collect()), key=str)
-    # hour 19 already holds 3 files of 2 rows; the other three hours have
-    # more files than their rows need
-    assert compact_lake(spark, lake, rows_per_file=2) == 3
-    assert compact_lake(spark, lake, rows_per_file=2) == 0
-    after = sorted(map(tuple, read_lake(spark, lake).collect()), key=str)
-    assert after == before
-    hour_dir = os.path.join(lake, "year=2026", "month=2", "day=26", "hour=19")
-    files = [f for f in os.listdir(hour_dir) if f.endswith(".parquet")]
-    assert len(files) == 3
-    rows = [spark.read.parquet(os.path.join(hour_dir, f)).count() for f in files]
-    assert rows == [2, 2, 2]
+    reader = read_lake(spark, lake)
+    before = sorted(map(tuple, reader.collect()), key=str)
+    assert compact_lake(spark, lake) == 3
+    assert compact_lake(spark, lake) == 0
+    assert sorted(map(tuple, reader.collect()), key=str) == before
+    compacted = read_lake(spark, lake)
+    assert sorted(map(tuple, compacted.collect()), key=str) == before
+    assert len(compacted.inputFiles()) == 4  # three hours and the rows without a time
+    write_lake(_lake_events(spark), lake)
+    assert read_lake(spark, lake).count() == len(before) + 5
+    assert compact_lake(spark, lake) == 1
+    assert read_lake(spark, lake).count() == len(before) + 5
 
 
 def test_rename_refuses_an_existing_target(spark, scratch):
