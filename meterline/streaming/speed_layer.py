@@ -173,7 +173,9 @@ def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         tag = tag_of(batch_id)
-        store.append(schemas.MINUTE_TABLE, batch, tag=tag)
+        if not store.append(schemas.MINUTE_TABLE, batch, tag=tag):
+            # A replayed batch adds no row, but has to run: its tasks save the open windows.
+            batch.write.format("noop").mode("overwrite").save()
         if alert_users is not None:
             emitted = store.read(schemas.MINUTE_TABLE, commits=[tag])
             alerts = new_alerts(emitted, store.read(schemas.MINUTE_TABLE), alert_users)
