@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from meterline import schemas
 
@@ -31,21 +31,13 @@ def read_metric_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name).select(*schemas.METRIC.fieldNames())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
-
-    JSON decoding is CPU-bound; an input stored as a few large row groups
-    would otherwise be decoded by a few tasks while the other cores idle.
-    Inputs already split into more partitions (any large table) are left
-    untouched, so this never adds a shuffle at scale."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
-
-
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The usage topic's broker records (``antenna_messages``) as a batch,
-    spread over the cluster for decoding."""
-    return spread(read_table(spark, root, "antenna_messages").select(
-        *[F.col(c) for c in schemas.BROKER_RECORD.fieldNames()]))
+    """The usage topic's broker records (``antenna_messages``) as a batch.
+
+    Spark splits the files into tasks by size, but never a row group. Where a
+    topic is stored as few large row groups, set ``meterline.topic.tasks`` in
+    the session: the records are then dealt over that many tasks before
+    decoding, at the price of a shuffle."""
+    records = read_table(spark, root, "antenna_messages").select(*schemas.BROKER_RECORD.fieldNames())
+    tasks = spark.conf.get("meterline.topic.tasks", None)
+    return records.repartition(int(tasks)) if tasks else records

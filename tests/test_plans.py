@@ -1,6 +1,8 @@
 """Plan shape: filters reach the scan, no Python runs per row."""
 
+from meterline import schemas
 from meterline.plans import jobs
+from meterline.sources.tables import read_messages
 from tests.conftest import data_dir
 
 
@@ -27,3 +29,14 @@ def test_hourly_metrics_sum_before_the_join(spark):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.index("Join Inner")
     assert "Aggregate" in optimized[join_at:]
+
+
+def test_topic_is_dealt_over_the_tasks_that_are_asked_for(spark, scratch):
+    rows = spark.createDataFrame([(None, b"{}", "t", 0, i, None, 0) for i in range(100)], schemas.BROKER_RECORD)
+    rows.coalesce(1).write.parquet(f"{scratch}/antenna_messages.parquet")
+    assert read_messages(spark, scratch).rdd.getNumPartitions() == 1
+    spark.conf.set("meterline.topic.tasks", "5")
+    try:
+        assert read_messages(spark, scratch).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset("meterline.topic.tasks")
