@@ -2,8 +2,9 @@
 
 A rule names a host with its subdomains and the start of a path. Urls that no
 rule covers are judged by what rules say of similar urls. For each host a tree
-of path templates is grown from the root: rare segments become wildcards, and
-so do branches that are blocked about as often as their parent. A template is
+of path templates is grown from the root: segments that labels say little of
+become wildcards, and so do branches that are blocked about as often as their
+parent. A template is
 rejected if most of its labelled urls are blocked, smoothed by the same
 template on all hosts.
 """
@@ -39,30 +40,36 @@ def longest_rule(rules: tuple[Rule, ...]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def path_templates(urls: DataFrame, depth: int = 4, min_share: float = 0.02, min_urls: int = 5) -> DataFrame:
+def path_templates(urls: DataFrame, min_urls: int = 5) -> DataFrame:
     """``urls`` (``host``, ``path``, ``blocked``: true, false or null) with
     ``template``, such as ``/en/*``.
 
-    The first ``depth`` segments are looked at one by one; what follows them is
-    one wildcard. A segment stays as it is if at least ``min_urls`` urls and
-    ``min_share`` of those of its branch have it and, where both have labels, its share of
-    blocked urls differs from the branch's by more than two standard errors.
+    Segments are looked at level by level until no branch has ``min_urls`` urls
+    that go on; what follows is one wildcard. A segment stays as it is if at
+    least ``min_urls`` labelled urls of its branch have it and its share of
+    blocked urls differs from the branch's by more than two standard errors. In
+    a branch without labels it stays if ``min_urls`` urls have it and as many
+    labelled ones on all hosts, which then tell of it.
     """
     segments = F.split("path", "/")
-    tree = urls.withColumn("template", F.lit(""))
-    for level in range(1, depth + 1):
+    tree, level = urls.withColumn("template", F.lit("")), 1
+    while True:
         named = tree.withColumn("segment", F.get(segments, F.lit(level)))
         counts = [F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.count_if("blocked").alias("bad")]
         children = saved(named.where("segment is not null").groupBy("host", "template", "segment").agg(*counts), "branches")
         parents = children.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "bad")))
+        if parents.where(F.col("all_n") >= min_urls).isEmpty():
+            return tree.withColumn("template", F.when(F.size(segments) > level, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
+        elsewhere = children.groupBy("template", "segment").agg(F.sum("labelled").alias("everywhere")).where(F.col("everywhere") >= min_urls)
         share = (F.col("all_bad") + 0.5) / (F.col("all_labelled") + 1)
         differs = F.abs(F.col("bad") / F.col("labelled") - share) > 2 * F.sqrt(share * (1 - share) / F.col("labelled"))
-        own = (F.col("n") >= F.greatest(F.col("all_n") * min_share, F.lit(min_urls))) & F.when(F.col("labelled") > 0, differs).otherwise(True)
-        kept = children.join(parents, ["host", "template"]).where(own).select("host", "template", "segment", F.lit(True).alias("own"))
+        own = F.when(F.col("all_labelled") == 0, F.col("n") >= min_urls).when(F.col("labelled") >= min_urls, differs)
+        kept = (children.join(parents, ["host", "template"]).where(own).join(elsewhere, ["template", "segment"])
+                .select("host", "template", "segment", F.lit(True).alias("own")))
         step = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         tree = saved(named.join(kept, ["host", "template", "segment"], "left")
                      .withColumn("_next", F.concat("template", step)).drop("template", "segment", "own").withColumnRenamed("_next", "template"), "templates")
-    return tree.withColumn("template", F.when(F.size(segments) > depth + 1, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
+        level += 1
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], prior_urls: float = 5.0) -> DataFrame:

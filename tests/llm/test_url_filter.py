@@ -32,5 +32,13 @@ def test_templates_follow_labelled_neighbours(spark):
     assert len(found) == len(urls)
 
 
+def test_small_and_deep_sections_are_told_apart(spark):
+    rules = (("block", "a.net/s7/1"), ("block", "b.net/v/w/x/y/bad/1"), *(("allow", f"a.net/s{i}/1") for i in range(100) if i != 7), ("allow", "b.net/v/w/x/y/good/1"))
+    urls = [f"http://a.net/s{i}/{n}" for i in range(100) for n in range(10, 30)]
+    urls += [f"http://b.net/v/w/x/y/{part}/{n}" for part in ("good", "bad") for n in range(10, 30)]
+    found = table(url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules), "url")
+    assert {u for u in urls if found[u]["verdict"] == "block"} == {u for u in urls if "/s7/" in u or "/bad/" in u}
+
+
 def test_no_pages(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "url string"), url_filter.RULES).count() == 0
