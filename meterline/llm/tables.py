@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -31,8 +32,16 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _other_columns(df: DataFrame, names: Iterable[str]) -> list[Column]:
+    taken = {name.lower() for name in names}
+    return [F.col(f"`{c}`") for c in df.columns if c.lower() not in taken]
+
+
+def without_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """``df`` without the columns of these names (in any case)."""
+    return df.select(*_other_columns(df, names))
+
+
 def with_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """``df`` with result columns; a column of the same name (in any case) is replaced."""
-    taken = {name.lower() for name in columns}
-    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in taken]
-    return df.select(*kept, *(value.alias(name) for name, value in columns.items()))
+    return df.select(*_other_columns(df, columns), *(value.alias(name) for name, value in columns.items()))
