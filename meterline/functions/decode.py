@@ -58,11 +58,14 @@ def _as_time(field: Column) -> Column:
              .when(kind == "STRING", from_text))
 
 
-def _as_text(field: Column) -> Column:
+def _as_text(message: Column, name: str, text: Column) -> Column:
+    """Field ``name`` as text. A variant rounds integers of more than 38 digits
+    to a double; their digits are read from the message's text."""
+    field = message[name]
     kind = _json_type(field)
     is_number = kind.isin(*_NUMERIC) | kind.startswith("DECIMAL")
-    return F.when((kind == "STRING") | is_number,
-                  F.try_variant_get(field, "$", "string"))
+    return (F.when(kind == "DOUBLE", F.from_json(text, f"{name} string", _STRICT)[name])
+             .when((kind == "STRING") | is_number, F.try_variant_get(field, "$", "string")))
 
 
 def _as_integer(field: Column) -> Column:
@@ -92,24 +95,25 @@ def is_json_object(value: Column | str) -> Column:
     return parsed_fields(value).isNotNull()
 
 
-def _typed(m: Column) -> Column:
+def _typed(m: Column, text: Column) -> Column:
     return F.struct(
         _as_integer(m["bytes"]).alias("bytes"),
         F.coalesce(_as_time(m["timestamp"]), _as_time(m["timestmap"])).alias("timestamp"),
-        _as_text(m["app"]).alias("app"),
-        _as_text(m["id"]).alias("id"),
-        _as_text(m["antenna_id"]).alias("antenna_id"),
+        _as_text(m, "app", text).alias("app"),
+        _as_text(m, "id", text).alias("id"),
+        _as_text(m, "antenna_id", text).alias("antenna_id"),
     )
 
 
 def decode_value(value: Column | str) -> Column:
     """Struct ``<bytes, timestamp, app, id, antenna_id>`` of a raw message."""
-    return _typed(parsed_fields(value))
+    raw = F.col(value) if isinstance(value, str) else value
+    return _typed(parsed_fields(value), raw.cast("string"))
 
 
 def decode_frame(df: DataFrame, value: str, keep: list[Column | str]) -> DataFrame:
     """``keep`` columns of ``df`` plus the five decoded fields of ``value``
     (each JSON value parsed exactly once per row)."""
-    parsed = df.select(*keep, parsed_fields(value).alias("_message"))
-    kept = [c for c in parsed.columns if c != "_message"]
-    return parsed.select(*kept, F.inline(F.array(_typed(F.col("_message")))))
+    parsed = df.select(*keep, F.col(value).cast("string").alias("_text"), parsed_fields(value).alias("_message"))
+    kept = [c for c in parsed.columns if c not in ("_text", "_message")]
+    return parsed.select(*kept, F.inline(F.array(_typed(F.col("_message"), F.col("_text")))))

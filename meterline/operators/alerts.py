@@ -36,8 +36,8 @@ def quota_crossings(minutes: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def new_alerts(emitted: DataFrame, minutes: DataFrame, users: DataFrame) -> DataFrame:
-    """The alerts that the newly ``emitted`` minutes raise, given all stored
-    ``minutes`` (theirs included). A minute is emitted once and complete, so
+    """The alerts that the newly ``emitted`` minutes raise, given the stored
+    ``minutes`` of their hours (theirs included). A minute is emitted once and complete, so
     no alert comes twice."""
     hours = emitted.select(bucket_start("timestamp", HOUR).alias("hour")).distinct()
     running = minutes.join(hours, on=bucket_start(minutes["timestamp"], HOUR) == hours["hour"], how="left_semi")

@@ -31,7 +31,8 @@ from meterline.sources.lake import archive_hours, lake_hour_scan, read_lake
 from meterline.sources.store import FileStore
 from meterline.streaming import replay
 from meterline.streaming.speed_layer import (
-    decoded_stream, file_source, start_lake_sink, start_late_sink, start_speed_layer, start_topic_copy,
+    decoded_stream, file_source, read_progress, start_lake_sink, start_late_sink, start_progress_sink,
+    start_speed_layer, start_topic_copy,
 )
 
 
@@ -296,8 +297,13 @@ def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_watermark_progress(spark: SparkSession, root: str) -> DataFrame:
-    """Per speed-layer micro-batch: watermark, counted, ignored and late records."""
-    return replay.batch_progress(_decoded(spark, root), 60)
+    """Per broker minute: watermark, counted, ignored and late records, as a
+    stream over the topic counts them."""
+    out = fresh_dir(spark, "progress")
+    watermarks = replay.batch_watermarks(_decoded(spark, root))
+    start_progress_sink(decoded_stream(topic_stream(spark, root)), watermarks, f"{out}/data",
+                        f"{out}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return read_progress(spark, f"{out}/data")
 
 
 def _topic_folder(root: str) -> tuple[str, str]:

@@ -53,6 +53,24 @@ QUOTA_REPORT = T.StructType([
 
 QUOTA_ALERT = T.StructType(QUOTA_REPORT.fields + [T.StructField("crossed_at", T.TimestampType())])
 
+# How the speed layer treats the records of one broker minute.
+PROGRESS = T.StructType([
+    T.StructField("batch_start", T.TimestampType()),
+    T.StructField("watermark", T.TimestampType()),
+    *[T.StructField(name, T.LongType()) for name in ("records", "counted", "ignored", "late")],
+])
+
+# The newest change of each user id in the user database's change feed.
+USER_CHANGE = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("changed_at", T.TimestampType()),
+    *USER.fields,
+    T.StructField("deleted", T.BooleanType()),
+])
+
+# Stored metric rows that share a key but not the value.
+METRIC_CONFLICT = T.StructType([T.StructField("table_name", T.StringType()), *METRIC.fields])
+
 # Metric names stored in the `type` column, and the event column each groups by.
 ANTENNA_BYTES = "antenna_bytes_total"
 APP_BYTES = "app_bytes_total"
@@ -68,10 +86,14 @@ HOURLY_TABLE = "bytes_hourly"
 QUOTA_TABLE = "user_quota_limit"
 USER_TABLE = "user_metadata"
 ALERT_TABLE = "quota_alerts"
+CHANGE_TABLE = "user_changes"
+CONFLICT_TABLE = "metric_conflicts"
 STORE_TABLES = {
     MINUTE_TABLE: METRIC,
     HOURLY_TABLE: METRIC,
     QUOTA_TABLE: QUOTA_REPORT,
     USER_TABLE: USER,
     ALERT_TABLE: QUOTA_ALERT,
+    CHANGE_TABLE: USER_CHANGE,
+    CONFLICT_TABLE: METRIC_CONFLICT,
 }

@@ -1,5 +1,5 @@
 """Small file-system steps on any Hadoop-supported store (local, HDFS, object
-stores), used for atomic directory commits and partition listings."""
+stores), used for atomic commits and partition listings."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ import re
 
 from pyspark.sql import SparkSession
 
-_STATUS_PATH = re.compile(r"path=([^;}]+)[;}]")
+_STATUS = re.compile(r"FileStatus\{path=([^;}]+); isDirectory=(true|false)(?:; length=(\d+))?")
+
+# What this process has made, and may therefore remove.
+_MADE: set[str] = set()
 
 
 class FileSystem:
@@ -48,20 +51,43 @@ class FileSystem:
                 return False
             raise
 
-    def glob(self, pattern: str) -> list[str]:
-        """Paths matching a glob pattern (one listing call, then one call per
-        match: the status's text carries its path)."""
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The paths matching a glob pattern with their bytes (0 for folders), in one call."""
         statuses = self._fs.globStatus(self._path(pattern))
-        if statuses is None:
-            return []
-        out = []
-        for status in statuses:
-            m = _STATUS_PATH.search(status.toString())
-            if not m:
-                raise OSError(f"no path in file status {status.toString()!r}")
-            out.append(m.group(1))
-        return out
-
-    def delete(self, p: str) -> None:
-        """Remove a folder this process created itself (staging leftovers)."""
-        self._fs.delete(self._path(p), True)
+        if statuses is None or not len(statuses):
+            return {}
+        text = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses)
+        found = {m[1]: int(m[3] or 0) for m in _STATUS.finditer(text)}
+        if len(found) != len(statuses):
+            raise OSError(f"unreadable file statuses for {pattern}")
+        return found
+
+    def glob(self, pattern: str) -> list[str]:
+        """Paths matching a glob pattern."""
+        return list(self.sizes(pattern))
+
+    def read_text(self, p: str) -> str:
+        stream = self._fs.open(self._path(p))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, p: str, text: str) -> None:
+        """Write a new file; an existing one is an error."""
+        stream = self._fs.create(self._path(p), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def made(self, p: str) -> None:
+        """Note that this process made ``p``, which lets it remove it."""
+        _MADE.add(p)
+
+    def delete(self, p: str) -> bool:
+        """Remove a file or folder if this process made it or the folder around it."""
+        if p not in _MADE and not any(p.startswith(f"{folder}/") for folder in _MADE):
+            return False
+        _MADE.discard(p)
+        return bool(self._fs.delete(self._path(p), True))

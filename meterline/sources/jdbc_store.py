@@ -6,8 +6,8 @@ written by Spark, in parallel, into a staging table; one short transaction
 on the driver then moves them into the serving table:
 
 - ``append``: ``INSERT INTO t SELECT ... FROM staging`` together with the
-  commit tag in ``meterline_commits``; a tag already recorded is skipped, so
-  a replayed micro-batch adds nothing.
+  table's name and the commit tag in ``meterline_commits``; a tag already
+  recorded for the table is skipped, so a replayed micro-batch adds nothing.
 - ``replace_hours``: ``DELETE`` the hours, which are staged as a table too,
   then ``INSERT`` the staged rows, in one transaction: readers see the old or
   the new rows of an hour.
@@ -23,11 +23,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meterline import schemas
-from meterline.functions.timecols import at_hours, hours_frame
+from meterline.functions.timecols import at_hours, bucket_start, hours_frame
 from meterline.sources.store import Hours
 
 _COMMITS = "meterline_commits"
 _HOURLY = (schemas.HOURLY_TABLE, schemas.QUOTA_TABLE)
+_MINUTES = (schemas.MINUTE_TABLE, schemas.ALERT_TABLE)
 _APPEND = (schemas.MINUTE_TABLE, schemas.USER_TABLE, schemas.ALERT_TABLE)
 
 
@@ -106,11 +107,24 @@ class JdbcStore:
         return created
 
     def read(self, table: str, hours: Hours | None = None) -> DataFrame:
+        """The table's rows: all, or those of ``hours`` (in a minute table the
+        rows within these hours, in an hourly one those of exactly these times)."""
         schema = schemas.STORE_TABLES[table]
         df = (self.spark.read.format("jdbc").options(url=self.url, dbtable=table, **self._props)
               .options(**self.read_options).load())
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return df if hours is None else at_hours(df, hours)
+        if hours is None:
+            return df
+        if table not in _MINUTES:
+            return at_hours(df, hours)
+        starts = hours_frame(self.spark, hours).select(bucket_start("timestamp", 3600).alias("_start")).distinct()
+        # The database gets the bounds; Spark picks the hours between them.
+        first, last = starts.agg(F.unix_micros(F.min("_start")), F.unix_micros(F.max("_start"))).first()
+        if first is None:
+            return df.limit(0)
+        bounded = df.where((F.col("timestamp") >= F.timestamp_micros(F.lit(first)))
+                           & (F.col("timestamp") < F.timestamp_micros(F.lit(last + 3_600_000_000))))
+        return bounded.join(starts, bucket_start("timestamp", 3600) == F.col("_start"), "left_semi")
 
     def _stage(self, table: str, df: DataFrame) -> str:
         staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
@@ -123,7 +137,7 @@ class JdbcStore:
     def append(self, table: str, df: DataFrame, tag: str | None = None) -> bool:
         if table not in _APPEND:
             raise ValueError(f"{table!r} is replaced by hour, not appended")
-        tag = tag or uuid.uuid4().hex
+        tag = f"{table}/{tag or uuid.uuid4().hex}"
         cols = ", ".join(f'"{c}"' for c in schemas.STORE_TABLES[table].fieldNames())
         staging = self._stage(table, df.select(*schemas.STORE_TABLES[table].fieldNames()))
 

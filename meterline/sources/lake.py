@@ -1,32 +1,32 @@
 """The hour-partitioned event lake: landing, hour scans, archive and compaction.
 
-The lake is Parquet partitioned by the UTC ``year/month/day/hour`` of each
-event's time; events without a time land in the null partition. Readers of
-one hour filter on the four partition columns, which Spark turns into
-partition pruning, so an hour scan reads only that hour's folders.
-
-Rows land in commit folders ``commit=<tag>`` that hold such partitions; each
-appears with a single rename. Compaction merges commits into a new one, which
-names those that it replaces, so :func:`read_lake` gives every row exactly
-once at any time, also while a stream goes on landing records.
+The lake is a :class:`~meterline.sources.partitioned.PartitionedTable` of Parquet
+files by the UTC ``year/month/day/hour`` of each event's time; events without a
+time land in the null partition. Readers of one hour filter on the four partition
+columns, which Spark turns into partition pruning, so an hour scan reads only that
+hour's folders.
+
+Every commit appears with a single rename. Compaction puts one commit in the place
+of several, so :func:`read_lake` gives every row exactly once at any time, also
+while a stream goes on landing records. The archive has the same form.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from meterline import schemas
 from meterline.functions.timecols import hour_parts, with_calendar
-from meterline.sources.fs import FileSystem
+from meterline.sources.partitioned import PartitionedTable
 
 LAKE_COLUMNS = schemas.LAKE_ROW.fieldNames()
 
-_COMPACTED = "compacted-"
-_REPLACED = "_replaced"
+
+def lake_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The lake (or archive) under ``path``, for upkeep."""
+    return PartitionedTable(spark, path, schemas.LAKE_ROW, schemas.CALENDAR_COLUMNS)
 
 
 def lake_rows(events: DataFrame) -> DataFrame:
@@ -34,30 +34,9 @@ def lake_rows(events: DataFrame) -> DataFrame:
     return with_calendar(events).select(*LAKE_COLUMNS)
 
 
-def _commits(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
-    """Tags of the lake's current commits: compacted ones, and those not compacted yet."""
-    tags = [p.split("commit=")[-1] for p in FileSystem(spark, path).glob(f"{path}/commit=*")]
-    merged = [t for t in tags if t.startswith(_COMPACTED)]
-    if not merged:
-        return [], tags
-    lists = spark.read.text([f"{path}/commit={t}/{_REPLACED}" for t in merged])
-    replaced = {r.value for r in lists.collect()}  # one tag for each micro-batch
-    return merged, [t for t in tags if t not in replaced and t not in merged]
-
-
-def _read_commits(spark: SparkSession, path: str, tags: list[str]) -> DataFrame:
-    schema = StructType(schemas.LAKE_ROW.fields + [StructField("commit", StringType())])
-    return (spark.read.option("basePath", path).schema(schema)
-            .parquet(*[f"{path}/commit={t}" for t in tags]).select(*LAKE_COLUMNS))
-
-
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """All current rows of a lake, with their partition columns. A folder
-    without commits, such as the archive, is read as plain Parquet."""
-    merged, fresh = _commits(spark, path)
-    if merged or fresh:
-        return _read_commits(spark, path, merged + fresh)
-    return spark.read.schema(schemas.LAKE_ROW).parquet(path).select(*LAKE_COLUMNS)
+    """All current rows of a lake or archive, with their partition columns."""
+    return lake_table(spark, path).read()
 
 
 def hour_predicate(hour: str | datetime):
@@ -78,19 +57,10 @@ def lake_hour_scan(lake: DataFrame, hour: str | datetime) -> DataFrame:
     return lake.where(hour_predicate(hour)).select(*LAKE_COLUMNS)
 
 
-def land_rows(rows: DataFrame, path: str, tag: str, replaces: list[str] | None = None) -> bool:
-    """Add lake rows as the commit ``tag``. Nothing is written, and False
-    returned, if the lake holds that commit already."""
-    spark = rows.sparkSession
-    fs, target = FileSystem(spark, path), f"{path}/commit={tag}"
-    if fs.exists(target):
-        return False
-    staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    (rows.select(*LAKE_COLUMNS).write.mode("error")
-         .partitionBy(*schemas.CALENDAR_COLUMNS).parquet(staging))
-    if replaces:
-        spark.createDataFrame([(t,) for t in replaces], "tag string").coalesce(1).write.text(f"{staging}/{_REPLACED}")
-    return fs.rename(staging, target)
+def land_rows(rows: DataFrame, path: str, tag: str | None = None) -> bool:
+    """Add lake rows as one commit. Nothing is written, and False returned, if
+    the lake got a commit of that ``tag`` before."""
+    return lake_table(rows.sparkSession, path).append(rows, tag)
 
 
 def write_lake(events: DataFrame, path: str) -> None:
@@ -98,45 +68,37 @@ def write_lake(events: DataFrame, path: str) -> None:
     Rows are rebalanced by hour first: adaptive execution splits a hot hour
     into tasks of the advisory partition size and merges small hours, so
     files come out evenly sized instead of one per task and hour."""
-    land_rows(lake_rows(events).hint("rebalance", *schemas.CALENDAR_COLUMNS), path, uuid.uuid4().hex)
+    land_rows(lake_rows(events).hint("rebalance", *schemas.CALENDAR_COLUMNS), path)
 
 
 def archive_hours(lake: DataFrame, archive_path: str, hours: list[str | datetime]) -> None:
     """Copy the raw rows of ``hours`` into the archive folder, replacing only
     those hours' partitions: earlier archived hours are kept and rerunning an
     hour rewrites it instead of adding to it. The archive must not sit inside
-    the lake folder (a reader of the lake root would mix both trees)."""
+    the lake folder."""
     cond = None
     for h in hours:
         c = hour_predicate(h)
         cond = c if cond is None else cond | c
-    rows = lake.where(cond).select(*LAKE_COLUMNS)
-    write_archive(rows, archive_path)
+    write_archive(lake.where(cond), archive_path)
 
 
 def write_archive(rows: DataFrame, archive_path: str) -> None:
-    """Write lake rows into the archive, replacing exactly the hour
-    partitions present in ``rows`` (dynamic partition overwrite). Rows are
-    rebalanced by hour: adaptive execution splits a hot hour over several
-    tasks and merges small ones into evenly sized files."""
-    (rows.select(*LAKE_COLUMNS).hint("rebalance", *schemas.CALENDAR_COLUMNS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*schemas.CALENDAR_COLUMNS).parquet(archive_path))
+    """Write lake rows into the archive, replacing exactly the hour partitions
+    present in ``rows`` in one commit. Rows are rebalanced by hour: adaptive
+    execution splits a hot hour over several tasks and merges small ones."""
+    lake_table(rows.sparkSession, archive_path).replace_written(rows.hint("rebalance", *schemas.CALENDAR_COLUMNS))
 
 
 def compact_lake(spark: SparkSession, path: str) -> int:
-    """Merge the commits landed since the last compaction into one with few
-    files per hour, keeping every row and its partition. Returns the number
-    of commits merged; a rerun with nothing new merges none.
-
-    Commits landed meanwhile are left for the next compaction, so it can run
-    beside the stream. Adaptive execution splits a hot hour over several files
-    and merges small ones. The replaced commits stay on disk for running
-    readers; drop them once no reader needs them, but keep the merged ones.
-    Run one compaction of a lake at a time.
+    """Merge the small commits of each hour, keeping every row and its
+    partition; returns the number of landed commits merged. A rerun with nothing
+    new merges none.
+
+    An hour so keeps few files, however many late records it got, and large files
+    are not rewritten for small ones. Commits landed meanwhile are left for the
+    next compaction, so it can run beside the stream. Run one compaction of a
+    lake at a time. Replaced files stay on disk for running readers
+    (``lake_table(...).remove_superseded()``).
     """
-    _, fresh = _commits(spark, path)
-    if fresh:
-        rows = _read_commits(spark, path, fresh).hint("rebalance", *schemas.CALENDAR_COLUMNS)
-        land_rows(rows, path, f"{_COMPACTED}{uuid.uuid4().hex}", replaces=fresh)
-    return len(fresh)
+    return lake_table(spark, path).compact()

@@ -1,42 +1,48 @@
 """The serving store: the serving tables on files, with atomic commits.
 
-Every write is one commit folder, written to a staging folder and moved into
-place with a single rename, so a reader sees all of it or none.
-
-- ``bytes`` (one-minute metrics), ``quota_alerts`` and ``user_metadata`` are
-  append-only, in folders ``commit=<tag>``. A tag that is already present is skipped:
-  replaying a micro-batch with the same tag adds nothing.
-- ``bytes_hourly`` and ``user_quota_limit`` are replaced an hour at a time, in
-  folders ``version=<n>`` that hold the new rows and the list of hours they
-  replace. Readers take the rows of each hour from the newest version that
-  lists it, so a run over any number of hours is one commit, and rerunning it
-  never duplicates a row.
-
-Older versions are kept, so a long-running reader keeps working; pruning them
-is left to the operator's retention policy.
+Each table is a :class:`~meterline.sources.partitioned.PartitionedTable`:
+
+- ``bytes`` (one-minute metrics) and ``quota_alerts`` are appended to, in a
+  partition for each hour. A tag that was applied before is skipped: replaying a
+  micro-batch with the same tag adds nothing.
+- ``bytes_hourly`` and ``user_quota_limit`` are replaced an hour at a time, in a
+  partition for each exact time. A run over any number of hours is one commit,
+  and rerunning it never duplicates a row.
+- ``user_metadata``, ``user_changes`` and ``metric_conflicts`` are one partition
+  each, appended to or replaced as a whole.
+
+Reading some hours opens only their files, whatever the history holds.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable
 from datetime import datetime
-from typing import Iterable, Union
+from typing import Union
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from meterline import schemas
-from meterline.functions.timecols import at_hours, hours_frame
+from meterline.functions.timecols import bucket_start, hours_frame
 from meterline.sources.fs import FileSystem
+from meterline.sources.partitioned import PartitionedTable, partition_name
 
-APPEND_TABLES = (schemas.MINUTE_TABLE, schemas.USER_TABLE, schemas.ALERT_TABLE)
 HOURLY_TABLES = (schemas.HOURLY_TABLE, schemas.QUOTA_TABLE)
+MINUTE_TABLES = (schemas.MINUTE_TABLE, schemas.ALERT_TABLE)
+WHOLE_TABLES = (schemas.USER_TABLE, schemas.CHANGE_TABLE, schemas.CONFLICT_TABLE)
+APPEND_TABLES = (*MINUTE_TABLES, schemas.USER_TABLE)
 
-_VERSION = StructField("version", LongType())
+# The partition column of tables in hours: the time in microseconds.
+SLOT = "at"
 
 Hours = Union[DataFrame, Iterable[datetime]]
 
 
+def _slot(table: str) -> Column:
+    return F.unix_micros("timestamp" if table in HOURLY_TABLES else bucket_start("timestamp", 3600))
+
+
 class FileStore:
     """Serving tables under one root folder (local, HDFS or object store)."""
 
@@ -51,12 +57,17 @@ class FileStore:
             raise ValueError(f"unknown serving table {table!r}")
         return f"{self.root}/{table}"
 
-    def _staging(self) -> str:
-        return f"{self.root}/_staging/{uuid.uuid4().hex}"
-
     def exists(self, table: str) -> bool:
         return self.fs.exists(self.table_dir(table))
 
+    def table(self, name: str) -> PartitionedTable:
+        """The stored table, for upkeep. Its rows have the column ``at`` if it is kept by hour."""
+        if not self.exists(name):
+            raise FileNotFoundError(f"serving table {name!r} does not exist under {self.root}; provision the store first")
+        keys = [] if name in WHOLE_TABLES else [SLOT]
+        schema = StructType(schemas.STORE_TABLES[name].fields + [StructField(k, LongType()) for k in keys])
+        return PartitionedTable(self.spark, self.table_dir(name), schema, keys)
+
     # -- provisioning -----------------------------------------------------
     def create_tables(self) -> list[str]:
         """Create every serving table that is absent; existing tables are
@@ -70,71 +81,43 @@ class FileStore:
                 created.append(table)
         return created
 
-    def _require(self, table: str) -> None:
-        if not self.exists(table):
-            raise FileNotFoundError(
-                f"serving table {table!r} does not exist under {self.root}; provision the store first")
-
     # -- reads ------------------------------------------------------------
-    def _empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], schemas.STORE_TABLES[table])
-
-    def _read_dirs(self, base: str, dirs: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.option("basePath", base).schema(schema).parquet(*dirs)
-
     def commits(self, table: str) -> list[str]:
-        """The tags committed to an append-only table."""
-        return [path.split("commit=")[-1] for path in self.fs.glob(f"{self.table_dir(table)}/commit=*")]
-
-    def _read_hourly(self, table: str, hours: Hours | None) -> DataFrame:
-        base, schema = self.table_dir(table), schemas.STORE_TABLES[table]
-        versions = self.fs.glob(f"{base}/version=*")
-        if not versions:
-            return self._empty(table)
-        rows = self._read_dirs(base, [f"{v}/rows" for v in versions],
-                               StructType(schema.fields + [_VERSION]))
-        listed = self._read_dirs(base, [f"{v}/hours" for v in versions],
-                                 StructType([schema["timestamp"], _VERSION]))
-        if hours is not None:
-            rows, listed = at_hours(rows, hours), at_hours(listed, hours)
-        newest = listed.groupBy("timestamp").agg(F.max("version").alias("version"))
-        return rows.join(newest, on=["timestamp", "version"]).select(*schema.fieldNames())
+        """The tags of the commits that a table consists of."""
+        return self.table(table).tags()
+
+    def _parts(self, table: str, hours: Hours) -> list[str]:
+        """The partitions of some times: one short name for each reaches the driver."""
+        slots = hours_frame(self.spark, hours).select(_slot(table).alias("slot")).distinct().collect()
+        return [partition_name([SLOT], [r["slot"]]) for r in slots]
 
     def read(self, table: str, hours: Hours | None = None, commits: list[str] | None = None) -> DataFrame:
         """The table's current rows, with its own schema. ``hours`` (times, or
         a DataFrame with a ``timestamp`` column) limits an hourly table to
-        rows of exactly those times; ``commits`` limits an append-only table
-        to those tags."""
-        self._require(table)
-        if table in HOURLY_TABLES:
-            return self._read_hourly(table, hours)
-        tags = self.commits(table) if commits is None else commits
-        if not tags:
-            return self._empty(table)
-        base, schema = self.table_dir(table), schemas.STORE_TABLES[table]
-        return self._read_dirs(base, [f"{base}/commit={t}" for t in tags], schema).select(*schema.fieldNames())
+        rows of exactly those times, and a minute table to rows of those hours;
+        ``commits`` limits an append-only table to those tags."""
+        if hours is not None and table in WHOLE_TABLES:
+            raise ValueError(f"{table!r} is not kept by hour")
+        stored = self.table(table)
+        rows = stored.read(None if hours is None else self._parts(table, hours), commits)
+        return rows.select(*schemas.STORE_TABLES[table].fieldNames())
 
     # -- writes -----------------------------------------------------------
+    def _with_slot(self, table: str, df: DataFrame) -> DataFrame:
+        return df if table in WHOLE_TABLES else df.withColumn(SLOT, _slot(table))
+
     def append(self, table: str, df: DataFrame, tag: str | None = None) -> bool:
         """Append ``df`` as one atomic commit. With a ``tag`` that is already
         committed nothing is written and False is returned."""
         if table not in APPEND_TABLES:
-            raise ValueError(f"{table!r} is replaced by hour, not appended")
-        self._require(table)
-        tag = tag or uuid.uuid4().hex
-        target = f"{self.table_dir(table)}/commit={tag}"
-        if self.fs.exists(target):
-            return False
-        staging = self._staging()
-        schema = schemas.STORE_TABLES[table]
-        df.select(*schema.fieldNames()).write.mode("error").parquet(staging)
-        if not self.fs.rename(staging, target):
-            if self.fs.exists(target):
-                # Another writer committed the same tag first; ours is dropped.
-                self.fs.delete(staging)
-                return False
-            raise OSError(f"could not commit {staging} to {target}")
-        return True
+            raise ValueError(f"{table!r} is replaced, not appended to")
+        return self.table(table).append(self._with_slot(table, df), tag)
+
+    def replace_all(self, table: str, df: DataFrame) -> None:
+        """Make ``df``'s rows the whole table in one commit."""
+        if table not in WHOLE_TABLES:
+            raise ValueError(f"{table!r} is kept by hour")
+        self.table(table).replace(df)
 
     def replace_hours(self, table: str, df: DataFrame, hours: Hours) -> None:
         """Make ``df``'s rows the whole content of ``hours`` in one commit.
@@ -145,18 +128,7 @@ class FileStore:
         are an error.
         """
         if table not in HOURLY_TABLES:
-            raise ValueError(f"{table!r} is append-only")
-        self._require(table)
-        staging = self._staging()
-        hours_frame(self.spark, hours).distinct().write.mode("error").parquet(f"{staging}/hours")
-        # Adaptive execution sizes the files; sorted rows let readers of one hour skip most of them.
-        (df.select(*schemas.STORE_TABLES[table].fieldNames()).hint("rebalance")
-           .sortWithinPartitions("timestamp").write.mode("error").parquet(f"{staging}/rows"))
-        listed, rows = (self.spark.read.parquet(f"{staging}/{part}") for part in ("hours", "rows"))
-        stray = rows.join(listed, on="timestamp", how="left_anti")
-        if not stray.isEmpty():
-            raise ValueError(f"rows outside the hours being replaced in {table}")
-        base = self.table_dir(table)
-        version = 1 + max((int(v.split("version=")[-1]) for v in self.fs.glob(f"{base}/version=*")), default=0)
-        while not self.fs.rename(staging, f"{base}/version={version}"):
-            version += 1  # another writer took the number
+            raise ValueError(f"{table!r} is not replaced by hour")
+        # Adaptive execution splits a large hour over several files and merges small ones into one each.
+        rows = self._with_slot(table, df).hint("rebalance", SLOT)
+        self.table(table).replace(rows, self._parts(table, hours))

@@ -18,7 +18,7 @@ minute, whatever the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from meterline import schemas
 from meterline.functions.timecols import bucket_start
@@ -33,11 +33,16 @@ def _minus_seconds(col, seconds: int):
     return F.timestamp_micros(F.unix_micros(col) - F.lit(seconds * _MICROS))
 
 
-def counted_events(decoded: DataFrame, max_ahead_seconds: int = 86_400) -> DataFrame:
-    """Events the speed layer counts: a time that is not absurdly ahead of
-    the broker time."""
+def is_counted(max_ahead_seconds: int = 86_400) -> Column:
+    """Whether the speed layer counts an event: it has a time that is not
+    absurdly ahead of the broker time."""
     ahead = F.timestamp_micros(F.unix_micros("broker_timestamp") + F.lit(max_ahead_seconds * _MICROS))
-    return decoded.where(F.col("timestamp").isNotNull() & (F.col("timestamp") <= ahead))
+    return F.coalesce(F.col("timestamp") <= ahead, F.lit(False))
+
+
+def counted_events(decoded: DataFrame, max_ahead_seconds: int = 86_400) -> DataFrame:
+    """The events that the speed layer counts."""
+    return decoded.where(is_counted(max_ahead_seconds))
 
 
 def _batch_marks(per_batch: DataFrame, delay_seconds: int) -> DataFrame:
@@ -60,9 +65,8 @@ def batch_watermarks(decoded: DataFrame, delay_seconds: int = 15, trigger_second
     """The watermark in force in each micro-batch (``_batch``, its broker
     minute) of a stored topic. One small row per minute, checkpointed."""
     checkpoint_root(decoded.sparkSession)
-    per_batch = (counted_events(decoded, max_ahead_seconds)
-                 .groupBy(bucket_start("broker_timestamp", trigger_seconds).alias("_batch"))
-                 .agg(F.max("timestamp").alias("_batch_max")))
+    per_batch = (decoded.groupBy(bucket_start("broker_timestamp", trigger_seconds).alias("_batch"))
+                 .agg(F.max(F.when(is_counted(max_ahead_seconds), F.col("timestamp"))).alias("_batch_max")))
     return _batch_marks(per_batch, delay_seconds).drop("_final").checkpoint()
 
 
@@ -119,31 +123,17 @@ def late_records(decoded: DataFrame, watermarks: DataFrame, window_seconds: int
                     F.col("broker_timestamp").alias("broker_time"), "id", "bytes"))
 
 
-def batch_progress(decoded: DataFrame, window_seconds: int = 60, delay_seconds: int = 15,
-                   trigger_seconds: int = 60, max_ahead_seconds: int = 86_400) -> DataFrame:
-    """Per micro-batch (broker minute) of the speed layer: the watermark in
-    force, the records received, those counted, those ignored (no usable
-    time, or a clock too far ahead) and those dropped as late. One row per
-    batch; the per-record flags are computed once from a checkpoint."""
-    ahead = F.timestamp_micros(F.unix_micros("broker_timestamp") + F.lit(max_ahead_seconds * _MICROS))
-    counted = F.coalesce(F.col("timestamp").isNotNull() & (F.col("timestamp") <= ahead), F.lit(False))
-    checkpoint_root(decoded.sparkSession)
-    flagged = decoded.select(
-        bucket_start("broker_timestamp", trigger_seconds).alias("_batch"),
-        counted.alias("_counted"), "timestamp",
-        _window_end(bucket_start("timestamp", window_seconds), window_seconds).alias("_end"),
-    ).checkpoint(eager=True)
-    per_batch = flagged.groupBy("_batch").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if("_counted").alias("counted"),
-        F.max(F.when(F.col("_counted"), F.col("timestamp"))).alias("_batch_max"))
-    marks = _batch_marks(per_batch.select("_batch", "_batch_max"), delay_seconds)
-    late = (flagged.where("_counted").join(marks.select("_batch", "watermark"), on="_batch")
-                   .groupBy("_batch").agg(F.count_if(F.col("_end") <= F.col("watermark")).alias("late")))
-    return (per_batch.join(marks, on="_batch").join(late, on="_batch", how="left")
-                     .select(F.col("_batch").alias("batch_start"), "watermark", "records", "counted",
-                             (F.col("records") - F.col("counted")).alias("ignored"),
-                             F.coalesce("late", F.lit(0).cast("bigint")).alias("late")))
+def batch_counts(decoded: DataFrame, watermarks: DataFrame, window_seconds: int = 60,
+                 trigger_seconds: int = 60) -> DataFrame:
+    """Records received, counted, ignored and dropped as late, by broker minute
+    (``batch_start``), given the topic's :func:`batch_watermarks`."""
+    end = _window_end(bucket_start("timestamp", window_seconds), window_seconds)
+    minutes = watermarks.select(F.col("_batch").alias("batch_start"), "watermark")
+    flagged = (decoded.select(bucket_start("broker_timestamp", trigger_seconds).alias("batch_start"), is_counted().alias("_counted"), end.alias("_end"))
+               .join(minutes, on="batch_start", how="left"))
+    return flagged.groupBy("batch_start", "watermark").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("_counted").alias("counted"), F.count_if(~F.col("_counted")).alias("ignored"),
+        F.count_if(F.col("_counted") & (F.col("_end") <= F.col("watermark"))).alias("late"))
 
 
 def decoded_with_broker_time(messages: DataFrame) -> DataFrame:

@@ -40,8 +40,13 @@ from meterline.operators.alerts import new_alerts
 from meterline.operators.metrics import metric_keys
 from meterline.functions.timecols import with_calendar
 from meterline.sources.lake import land_rows
+from meterline.sources.partitioned import PartitionedTable
 from meterline.sources.store import FileStore
-from meterline.streaming.replay import counted_events, flag_late, late_records
+from meterline.streaming.replay import batch_counts, flag_late, is_counted, late_records
+
+
+# Name of the metric query's counts in its progress reports.
+OBSERVED = "usage_records"
 
 
 def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -86,9 +91,16 @@ def window_totals_stream(decoded: DataFrame, window_seconds: int = 60, delay_sec
                          watermarks: DataFrame | None = None) -> DataFrame:
     """Watermarked per-window byte totals for every metric in ``metrics``.
     With ``watermarks``, events late in their own broker minute are dropped
-    first (see the module's text on stored topics)."""
+    first (see the module's text on stored topics).
+
+    Each micro-batch's progress report carries, under ``usage_records`` of its
+    observed metrics, the records received and those ignored, and the latest
+    event time; it also names the rows dropped by the watermark."""
     metrics = metrics or schemas.SPEED_METRICS
-    counted = counted_events(decoded, max_ahead_seconds)
+    usable = is_counted(max_ahead_seconds)
+    observed = decoded.observe(OBSERVED, F.count(F.lit(1)).alias("records"), F.count_if(~usable).alias("ignored"),
+                               F.max(F.when(usable, F.col("timestamp"))).alias("latest_event"))
+    counted = observed.where(usable)
     if watermarks is not None:
         counted = flag_late(counted, watermarks, window_seconds).where(~F.col("late"))
     exploded = counted.select("timestamp", "bytes", F.explode(metric_keys(metrics)).alias("k"))
@@ -173,13 +185,15 @@ def start_speed_layer(raw: DataFrame, store: FileStore, checkpoint_dir: str,
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         tag = tag_of(batch_id)
+        if alert_users is not None:
+            batch.persist()
         if not store.append(schemas.MINUTE_TABLE, batch, tag=tag):
             # A replayed batch adds no row, but has to run: its tasks save the open windows.
             batch.write.format("noop").mode("overwrite").save()
         if alert_users is not None:
-            emitted = store.read(schemas.MINUTE_TABLE, commits=[tag])
-            alerts = new_alerts(emitted, store.read(schemas.MINUTE_TABLE), alert_users)
-            store.append(schemas.ALERT_TABLE, alerts, tag=tag)
+            minutes = store.read(schemas.MINUTE_TABLE, hours=batch)
+            store.append(schemas.ALERT_TABLE, new_alerts(batch, minutes, alert_users), tag=tag)
+            batch.unpersist()
 
     writer = (totals.writeStream.outputMode("append").queryName(f"{name}_metrics")
               .option("checkpointLocation", f"{checkpoint_dir}/metrics")
@@ -236,6 +250,34 @@ def start_late_sink(decoded: DataFrame, watermarks: DataFrame, path: str, checkp
     return writer.start()
 
 
+def start_progress_sink(decoded: DataFrame, watermarks: DataFrame, path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Count the records of a stored topic by broker minute, as the speed layer
+    treats them, into a table under ``path`` (read it with :func:`read_progress`)."""
+    tag_of = _batch_tags(decoded.sparkSession, checkpoint)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        progress_table(batch.sparkSession, path).append(batch_counts(batch, watermarks), tag_of(batch_id))
+
+    writer = (decoded.select("broker_timestamp", "timestamp").writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(add))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def progress_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, schemas.PROGRESS, [])
+
+
+def read_progress(spark: SparkSession, path: str) -> DataFrame:
+    """One row per broker minute: the watermark in force, the records received,
+    those counted, those ignored (no usable time, or a clock too far ahead) and
+    those dropped as late."""
+    counts = [F.sum(name).alias(name) for name in schemas.PROGRESS.fieldNames()[2:]]
+    return progress_table(spark, path).read().groupBy("batch_start", "watermark").agg(*counts)
+
+
 def start_topic_copy(raw: DataFrame, path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Deliver every broker record once, unchanged, into Parquet at ``path``."""

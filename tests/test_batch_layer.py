@@ -10,8 +10,8 @@ from meterline.operators.enrich import enrich_events
 from meterline.functions.timecols import hour_parts
 from meterline.operators.hourly import hourly_device_bytes, hourly_metric, hourly_metrics
 from meterline.operators.quota import quota_violations, top_over_quota
-from meterline.plans.batch_layer import run_backfill, run_hour
-from meterline.sources.lake import lake_rows
+from meterline.plans.batch_layer import events_of, lake_hours, run_backfill, run_hour
+from meterline.sources.lake import lake_rows, read_lake, write_lake
 from meterline.sources.store import FileStore
 
 UTC = timezone.utc
@@ -122,6 +122,18 @@ def test_backfill_keeps_the_archive_of_an_hour_run(spark, scratch):
     run_hour(lake, users, store, f"{scratch}/archive", "2026-02-26T19:00:00Z")
     for _ in range(2):
         run_backfill(lake, users, store, f"{scratch}/archive")
-        assert spark.read.parquet(f"{scratch}/archive").count() == 2
+        assert read_lake(spark, f"{scratch}/archive").count() == 2
         assert store.read(schemas.HOURLY_TABLE).count() == 3
         assert [tuple(r)[:3] for r in store.read(schemas.QUOTA_TABLE).collect()] == [("a@x", 7, 1)]
+
+
+def test_rerunning_hours_reads_only_their_partitions(spark, scratch):
+    times = [datetime(2026, 3, 2, h, 30, tzinfo=UTC) for h in range(6)]
+    for batch in (times, times[:1]):  # the second commit brings a late record
+        write_lake(spark.createDataFrame([(1, t, "APP", "d1", "a1") for t in batch], schemas.USAGE_EVENT), f"{scratch}/lake")
+    lake = read_lake(spark, f"{scratch}/lake")
+    lake_hours(lake.where("hour = 0")).write.parquet(f"{scratch}/hours")
+    wanted = events_of(lake, spark.read.parquet(f"{scratch}/hours"))
+    assert [r.timestamp.minute for r in wanted.collect()] == [30, 30]
+    plan = wanted._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning#" in plan

@@ -98,3 +98,10 @@ def test_extreme_times_do_not_fail(spark):
         r = df.select(F.unix_micros("t").alias("t"), F.unix_micros(bucket_start("t", 60)).alias("start"), *calendar_parts("t")).first()
         assert r.t == (seconds * 1_000_000 if abs(seconds) < 10**13 else None)
         assert (r.start is None) == (r.t is None)
+
+
+def test_numbers_give_their_digits(spark):
+    # Ids invented for the test; the first has more digits than a decimal holds.
+    digits = ["12345678901234567890123456789012345678901", "-" + "9" * 60, "42", "12.25"]
+    rows = _decode(spark, ['{"id": %s, "app": %s, "antenna_id": "x"}' % (d, d) for d in digits])
+    assert [(r["id"], r["app"], r["antenna_id"]) for r in rows] == [(d, d, "x") for d in digits]

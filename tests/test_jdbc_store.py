@@ -86,6 +86,14 @@ def test_tagged_append_inserts_once(spark, store):
     assert all(c.committed for c in store.conns)
 
 
+def test_minutes_and_alerts_of_a_micro_batch_are_both_stored_once(spark, store):
+    for _ in range(2):
+        store.append(schemas.MINUTE_TABLE, spark.createDataFrame([], schemas.METRIC), tag="speed-1")
+        store.append(schemas.ALERT_TABLE, spark.createDataFrame([], schemas.QUOTA_ALERT), tag="speed-1")
+    inserts = [s.split()[2] for s in _sql(store) if s.startswith("INSERT INTO") and "meterline_commits" not in s]
+    assert inserts == ["bytes", "quota_alerts"]
+
+
 def test_replace_deletes_the_hours_then_inserts_in_one_transaction(spark, store):
     hour = datetime(2026, 2, 26, 19, tzinfo=timezone.utc)
     store.replace_hours(schemas.HOURLY_TABLE, spark.createDataFrame([], schemas.METRIC), [hour])

@@ -14,7 +14,7 @@ from meterline import schemas
 from meterline.sources.lake import read_lake
 from meterline.sources.store import FileStore
 from meterline.streaming import replay
-from meterline.streaming.speed_layer import file_source, kafka_source, start_speed_layer
+from meterline.streaming.speed_layer import OBSERVED, file_source, kafka_source, start_speed_layer
 
 BASE = 1772409600  # 2026-03-02 00:00:00 UTC
 
@@ -196,7 +196,7 @@ def test_late_event_is_dropped_by_the_current_watermark(spark, scratch):
 def test_batch_progress_follows_the_trace(spark):
     rows = [r for i, b in enumerate(BATCHES) for r in _batch_rows(i, b)]
     decoded = replay.decoded_with_broker_time(spark.createDataFrame(rows, schemas.BROKER_RECORD))
-    progress = (replay.batch_progress(decoded, 60)
+    progress = (replay.batch_counts(decoded, replay.batch_watermarks(decoded))
                 .select(F.unix_micros("batch_start").alias("b"), F.unix_micros("watermark").alias("w"),
                         "records", "counted", "ignored", "late").orderBy("b").collect())
     marks = [None if r.w is None else r.w // 1_000_000 - BASE for r in progress]
@@ -206,6 +206,17 @@ def test_batch_progress_follows_the_trace(spark):
     assert [r.late for r in progress] == [0, 0, 0, 0, 0, 1, 0]
 
 
+def test_progress_reports_carry_the_counts(spark, scratch):
+    topic, store = os.path.join(scratch, "topic"), FileStore(spark, os.path.join(scratch, "store"))
+    os.makedirs(topic)
+    _stage(spark, topic, [0, 1])
+    layer = start_speed_layer(file_source(spark, topic, glob="batch-*.parquet", max_files_per_trigger=1), store,
+                              os.path.join(scratch, "checkpoint"), trigger={"availableNow": True})
+    layer.metrics.awaitTermination()
+    seen = [p.observedMetrics[OBSERVED] for p in layer.metrics.recentProgress if p.numInputRows]
+    assert [(r["records"], r["ignored"]) for r in seen] == [(4, 1), (1, 0)]
+
+
 def test_a_batch_committed_but_not_checkpointed_adds_nothing_again(spark, scratch):
     topic, checkpoint = os.path.join(scratch, "topic"), os.path.join(scratch, "checkpoint")
     os.makedirs(topic)
