@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from meterline import schemas
 from meterline.functions.timecols import bucket_start
-
-HOUR = 3600
+from meterline.operators.hourly import HOUR, hourly_metric
+from meterline.operators.messages import decode_messages
+from meterline.operators.quota import quota_violations
 
 
 def metric_conservation(hourly: DataFrame) -> DataFrame:
@@ -98,3 +99,17 @@ def layer_reconciliation(hourly: DataFrame, minutes: DataFrame) -> DataFrame:
     return (batch.join(speed, on=["timestamp", "type", "id"], how="inner")
                  .select("timestamp", "id", "type", "batch_value", "speed_value",
                          (F.col("speed_value") - F.col("batch_value")).alias("difference")))
+
+
+def resent_usage(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Every over-quota report of broker records, with ``usage_once``, the usage
+    when records of equal key and value count once, and ``still_over``, whether
+    that is over the quota too. Only emails over a quota are looked at again."""
+    def mail_totals(records: DataFrame) -> DataFrame:
+        return hourly_metric(decode_messages(records), users, schemas.MAIL_BYTES)
+
+    report = quota_violations(mail_totals(messages), users)
+    once = (mail_totals(messages.where(F.col("value").isNotNull()).dropDuplicates(["key", "value"]))
+            .select("timestamp", F.col("id").alias("email"), F.col("value").alias("usage_once")))
+    return (report.join(once, on=["timestamp", "email"])
+            .select("email", "usage", "quota", "timestamp", "usage_once", (F.col("usage_once") > F.col("quota")).alias("still_over")))

@@ -5,8 +5,8 @@ that write (the store, the lake, the archive) write under a fresh folder in
 the session's checkpoint root and return what they wrote, read back.
 
 Tables used: ``antenna_messages`` (broker records of the usage topic),
-``usage_lake`` (landed events), ``user_metadata`` and ``user_arrivals`` (the
-user store and new user records), ``bytes_hourly`` and ``bytes_stream`` (the
+``usage_lake`` (landed events), ``user_metadata``, ``user_arrivals`` and
+``user_changes`` (the user store, new user records and changes to them), ``bytes_hourly`` and ``bytes_stream`` (the
 stored hourly and one-minute metrics).
 """
 
@@ -18,17 +18,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meterline import schemas
-from meterline.functions.timecols import bucket_start
-from meterline.operators import checks, hourly, serving
+from meterline.functions.timecols import bucket_start, with_calendar
+from meterline.operators import checks, customers, hourly, serving
 from meterline.operators.enrich import enrich_events
+from meterline.operators.history import historic_quota_violations, user_history
 from meterline.operators.hourly import hourly_metric, hourly_metrics
 from meterline.operators.messages import decode_messages, undecodable_messages
 from meterline.operators.quota import device_quota_violations, quota_violations, top_over_quota
 from meterline.plans.batch_layer import lake_hours, refresh_hours, run_backfill, run_hour, write_hours
-from meterline.session import fresh_dir
+from meterline.session import checkpoint_root, fresh_dir
 from meterline.sources import tables
 from meterline.sources.lake import archive_hours, lake_hour_scan, read_lake
-from meterline.sources.store import FileStore
+from meterline.sources.store import FileStore, history_table
 from meterline.streaming import replay
 from meterline.streaming.speed_layer import (
     decoded_stream, file_source, read_progress, start_lake_sink, start_late_sink, start_progress_sink,
@@ -124,6 +125,38 @@ def refresh_late_hours(spark: SparkSession, root: str, wait_minutes: int = 15) -
     return refresh_hours(events, users, store, lake_hours(events.where(~on_time)).checkpoint())
 
 
+def device_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of network use of each device, ended by half an hour's pause."""
+    return customers.device_sessions(_lake(spark, root))
+
+
+def usage_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily traffic, events and active devices by antenna and app, written to a
+    table by year, month and day of its own and read back."""
+    table = history_table(spark, fresh_dir(spark, "history"))
+    daily = with_calendar(customers.daily_history(_lake(spark, root), _users(spark, root)))
+    table.replace(daily.hint("rebalance", *table.keys))
+    return table.read().drop(*table.keys)
+
+
+def historic_quota_report(spark: SparkSession, root: str) -> DataFrame:
+    """Over-quota report of every lake hour by the emails and quotas valid in it,
+    in the place of the stored reports of these hours."""
+    lake = _lake(spark, root)
+    changes = tables.read_table(spark, root, "user_changes")
+    store = FileStore(spark, fresh_dir(spark, "store"))
+    store.create_tables()
+    report = historic_quota_violations(lake, user_history(_users(spark, root), changes))
+    store.replace_hours(schemas.QUOTA_TABLE, report, lake_hours(lake))
+    return store.read(schemas.QUOTA_TABLE)
+
+
+def antenna_load_forecast(spark: SparkSession, root: str, day: str | datetime) -> DataFrame:
+    """Forecast bytes of each antenna for every hour of ``day``."""
+    checkpoint_root(spark)
+    return customers.forecast_loads(_lake(spark, root), day)[0]
+
+
 def batch_hour(spark: SparkSession, root: str, hour: str | datetime) -> DataFrame:
     """The batch layer for one hour, into a fresh store and archive."""
     out = fresh_dir(spark, "batch")
@@ -346,6 +379,12 @@ def topic_quota_report(spark: SparkSession, root: str) -> DataFrame:
     return store.read(schemas.QUOTA_TABLE)
 
 
+def resent_usage_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Over-quota reports of the topic, with the usage when a message that was
+    sent twice counts once."""
+    return checks.resent_usage(_messages(spark, root), _users(spark, root))
+
+
 def provision_store(spark: SparkSession, root: str) -> DataFrame:
     """Create the serving tables in a fresh store, load ``user_metadata`` as
     the seed users (each id once), provision again, and read the users back."""

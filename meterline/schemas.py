@@ -53,6 +53,13 @@ QUOTA_REPORT = T.StructType([
 
 QUOTA_ALERT = T.StructType(QUOTA_REPORT.fields + [T.StructField("crossed_at", T.TimestampType())])
 
+# Traffic, events and active devices of one day and group.
+DAILY_USAGE = T.StructType([
+    T.StructField("timestamp", T.TimestampType()),
+    *[T.StructField(name, T.StringType()) for name in ("level", "antenna_id", "app")],
+    *[T.StructField(name, T.LongType()) for name in ("bytes", "events", "devices")],
+])
+
 # How the speed layer treats the records of one broker minute.
 PROGRESS = T.StructType([
     T.StructField("batch_start", T.TimestampType()),

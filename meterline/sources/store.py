@@ -21,7 +21,7 @@ from datetime import datetime
 from typing import Union
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from meterline import schemas
 from meterline.functions.timecols import bucket_start, hours_frame
@@ -43,6 +43,12 @@ def _slot(table: str) -> Column:
     return F.unix_micros("timestamp" if table in HOURLY_TABLES else bucket_start("timestamp", 3600))
 
 
+def history_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The daily history under ``path``, partitioned by year, month and day."""
+    keys = schemas.CALENDAR_COLUMNS[:3]
+    return PartitionedTable(spark, path, StructType(schemas.DAILY_USAGE.fields + [StructField(k, IntegerType()) for k in keys]), keys)
+
+
 class FileStore:
     """Serving tables under one root folder (local, HDFS or object store)."""
 
