@@ -2,11 +2,12 @@
 
 Emails, IP addresses, card and phone numbers are found by their form. They are
 the seeds of a bootstrap: the words in front of them become lexical patterns,
-and every long number-like token with such words in front becomes an instance.
-Patterns and instances form a graph that is scored in turns. A pattern is as
-good as its instances, an instance as good as its patterns, and seeds are
-certain. Patterns that end up with high confidence then mark identifiers that
-no fixed form covers.
+and whatever holds a digit and has such words in front becomes an instance.
+Patterns and instances form a graph that is scored in turns. A pattern is as good
+as its instances are by what else stands in front of them, and seeds are certain.
+So identifiers that are found lead to further patterns, ordinary numbers speak
+against theirs, and unknown ones that stand nowhere else do neither. Patterns that
+end up with high confidence mark identifiers that no fixed form covers.
 """
 
 from __future__ import annotations
@@ -24,29 +25,31 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A token with six digits or more.
-NUMBER_LIKE = r"(?<!\S)(?:[^\s0-9]*+[0-9]){6}\S*+"
+# Up to 16 words in a row that hold a digit each, without a last punctuation mark: "12-34x", "DE12 3456 78".
+NUMBER_LIKE = r"(?<!\S)[^\s0-9]*+[0-9](?:\S*[0-9A-Za-z])?+(?:\x20[^\s0-9]*+[0-9](?:\S*[0-9A-Za-z])?+){0,15}+"
 # What every match holds; most texts have none of it and are not searched further.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
-CONTEXT_CHARS = 40
+# The last one or two words of a text.
+LAST_WORDS = r"(?:(?<!\S)\S++\s++)?(?<!\S)\S++\s*+$"
 SPAN = "array<struct<start:bigint,stop:bigint,found:string,before:string>>"
 
 
 def spans(text: Column, pattern: str, hint: str) -> Column:
     """All matches from left to right: ``start``, ``stop`` (code points, stop
-    exclusive), ``found`` and ``before``, the characters in front.
-    ``hint`` is a simple pattern that stands in every match."""
+    exclusive), ``found`` and ``before``, the two words in front, where ``#``
+    stands for an earlier match. ``hint`` is a simple pattern that stands in every match."""
     pieces = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                        lambda gap, found: F.struct(F.char_length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"), found.alias("found")))
+                        lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
     matches = F.filter(pieces, lambda p: p.found.isNotNull())
 
     def place(state: Column, p: Column) -> Column:
-        start = state.at + p.gap
+        start = state.at + F.char_length(p.gap)
+        before = F.regexp_extract(F.concat(state.before, p.gap), LAST_WORDS, 0)
         stop = start + F.char_length(p.found)
-        span = F.struct(start.alias("start"), stop.alias("stop"), p.found.alias("found"), p.before.alias("before"))
-        return F.struct(stop.alias("at"), F.array_append(state.spans, span).alias("spans"))
+        span = F.struct(start.alias("start"), stop.alias("stop"), p.found.alias("found"), before.alias("before"))
+        return F.struct(stop.alias("at"), F.concat(before, F.lit("#")).alias("before"), F.array_append(state.spans, span).alias("spans"))
 
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
+    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("before"), F.array().cast(SPAN).alias("spans"))
     return F.when(F.regexp_like(text, F.lit(hint)), F.aggregate(matches, begin, place, lambda state: state.spans)).otherwise(F.array().cast(SPAN))
 
 
@@ -73,29 +76,39 @@ def is_valid(kind: str, found: Column) -> Column:
 
 
 def pattern_of(before: Column) -> Column:
-    """The two words in front of a match, lower-cased; empty at the start of a text."""
-    words = F.regexp_extract(before, r"(?:(?<!\S)\S+\s+)?(?<!\S)\S+\s*$", 0)
-    return F.lower(F.trim(F.regexp_replace(words, r"\s+", " ")))
+    """The words in front of a match, lower-cased; empty at the start of a text."""
+    return F.lower(F.trim(F.regexp_replace(before, r"\s+", " ")))
 
 
-def trusted_patterns(places: DataFrame, rounds: int = 3, min_score: float = 0.8, min_instances: int = 3) -> DataFrame:
-    """The patterns that nearly always stand before personal data.
+def trusted_patterns(places: DataFrame, min_score: float = 0.8, settled: float = 0.01) -> DataFrame:
+    """The patterns that stand before personal data.
 
-    ``places`` has ``pattern``, ``instance`` and ``seed`` (boolean). In each
-    round a pattern's score is the mean of its instances', counting two unknown
-    ones more, and an instance's score the mean of its patterns'; seeds stay at
-    1. Returns ``pattern`` and ``score`` of those with at least ``min_score``
-    and ``min_instances`` different seeds.
+    ``places`` has ``pattern``, ``instance`` and ``seed`` (boolean); a pattern's
+    different instances count once each. A seed speaks for its patterns with 1;
+    another instance speaks for a pattern with the mean score of its other
+    patterns, and not at all if it has none. A pattern's score is the mean of what
+    its instances say, where one more says 0. Scores start at 0 and only grow;
+    rounds go on until none grows by more than ``settled``. Returns ``pattern``
+    and ``score`` of those with at least ``min_score``, which takes four
+    confident instances or more.
     """
-    edges = saved(places.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "places")
-    scored = edges.withColumn("score", F.col("seed").cast("double"))
-    for last in [False] * (rounds - 1) + [True]:
-        patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 2)).alias("pattern_score"), F.count_if("seed").alias("seeds"))
-        if last:
-            return patterns.where((F.col("pattern_score") >= min_score) & (F.col("seeds") >= min_instances)).select("pattern", F.col("pattern_score").alias("score"))
-        instances = edges.join(patterns, "pattern").groupBy("instance").agg(
-            F.when(F.max("seed"), 1.0).otherwise(F.avg("pattern_score")).alias("score"))
-        scored = saved(edges.join(instances, "instance"), "places")
+    edges = places.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
+    patterns = edges.groupBy("instance").agg((F.count("*") - 1).alias("others"))
+    edges = saved(edges.join(patterns, "instance").where("seed or others > 0"), "places")
+    # What seeds say stays; a pattern with fewer voices than its least score takes can never be trusted.
+    voices = edges.groupBy("pattern").agg(F.count("*").alias("voices"), F.count_if("seed").alias("seeds"))
+    voices = saved(voices.where(F.col("voices") >= min_score * (F.col("voices") + 1)), "patterns")
+    links = saved(edges.where("not seed").join(voices.select("pattern"), "pattern").select("pattern", "instance", "others"), "links")
+    scores = saved(voices.select("*", (F.col("seeds") / (F.col("voices") + 1)).alias("score"), F.lit(1.0).alias("growth")), "scores")
+    while (scores.agg(F.max("growth")).first()[0] or 0) > settled:
+        said = links.join(scores.select("pattern", "score"), "pattern")
+        totals = said.groupBy("instance").agg(F.sum("score").alias("total"))
+        heard = (said.join(totals, "instance").groupBy("pattern")
+                 .agg(F.sum((F.col("total") - F.col("score")) / F.col("others")).alias("heard")))
+        score = (F.col("seeds") + F.coalesce("heard", F.lit(0.0))) / (F.col("voices") + 1)
+        scores = saved(scores.join(heard, "pattern", "left").select(
+            "pattern", "voices", "seeds", score.alias("score"), (score - F.col("score")).alias("growth")), "scores")
+    return scores.where(F.col("score") >= min_score).select("pattern", "score")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
