@@ -11,13 +11,13 @@ filters allow deletion, so documents can be taken out of the index again.
 from __future__ import annotations
 
 import random
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from meterline.llm.tables import ASCII_SPACE, ascii_lower, read, saved, with_columns
+from meterline.llm.tables import ASCII_SPACE, ascii_lower, read, saved
 
 LINE = ["hash", "check"]  # 128 bits name a line
 
@@ -57,27 +57,39 @@ class CuckooFilter:
         marks, first, second = self._places(hashes)
         return (self.table[first] == marks[:, None]).any(1) | (self.table[second] == marks[:, None]).any(1)
 
+    def _fill(self, marks: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """Put marks where their bucket has a free slot, one per bucket; which were placed."""
+        free = self.table[buckets] == 0
+        placed = np.zeros(len(marks), bool)
+        open_ = np.flatnonzero(free.any(1))
+        rows = open_[np.unique(buckets[open_], return_index=True)[1]]
+        self.table[buckets[rows], free[rows].argmax(1)] = marks[rows]
+        placed[rows] = True
+        return placed
+
     def add(self, hashes: np.ndarray) -> bool:
-        """Add hashes that the set does not hold; False if it is too full."""
+        """Add hashes that the set does not hold; False if it is too full.
+
+        Nearly all find a free slot in one of their buckets and are placed
+        together; only the others push marks on to their second buckets."""
+        marks, *choices = self._places(hashes)
+        left, before = np.arange(len(marks)), -1
+        while len(left) and len(left) != before:
+            before = len(left)
+            for buckets in choices:
+                left = left[~self._fill(marks[left], buckets[left])]
         moves = random.Random(0)
-        for mark, *buckets in zip(*(x.tolist() for x in self._places(hashes))):
-            for bucket in buckets:
+        for mark, bucket in zip(marks[left].tolist(), choices[0][left].tolist()):
+            for _ in range(500):
+                slot = moves.randrange(self.SLOTS)
+                mark, self.table[bucket, slot] = int(self.table[bucket, slot]), mark
+                bucket ^= int(self._jump(mark))
                 free = np.flatnonzero(self.table[bucket] == 0)
                 if len(free):
                     self.table[bucket, free[0]] = mark
                     break
             else:
-                bucket = buckets[0]
-                for _ in range(500):
-                    slot = moves.randrange(self.SLOTS)
-                    mark, self.table[bucket, slot] = int(self.table[bucket, slot]), mark
-                    bucket ^= int(self._jump(mark))
-                    free = np.flatnonzero(self.table[bucket] == 0)
-                    if len(free):
-                        self.table[bucket, free[0]] = mark
-                        break
-                else:
-                    return False
+                return False
         return True
 
     def remove(self, hashes: np.ndarray) -> None:
@@ -115,15 +127,16 @@ class LineIndex:
     filters: DataFrame  # shard, members, filter
     min_chars: int
     shards: int
+    lines_per_filter: int
 
     @classmethod
-    def empty(cls, spark: SparkSession, min_chars: int = 10, shards: int = 64) -> LineIndex:
-        """An index without documents. ``shards`` is the number of filters;
-        take about one for each million lines that will be shared."""
+    def empty(cls, spark: SparkSession, min_chars: int = 10, shards: int = 64, lines_per_filter: int = 1_000_000) -> LineIndex:
+        """An index without documents. It begins with ``shards`` filters; their
+        number doubles when shared lines are more than ``lines_per_filter`` each."""
         line = "hash bigint, check bigint"
         return cls(spark.createDataFrame([], f"{line}, doc_id bigint"),
                    spark.createDataFrame([], f"{line}, n_docs bigint, first_id bigint"),
-                   spark.createDataFrame([], "shard bigint, members bigint, filter binary"), min_chars, shards)
+                   spark.createDataFrame([], "shard bigint, members bigint, filter binary"), min_chars, shards, lines_per_filter)
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with ``docs`` added; documents that it holds already add nothing."""
@@ -146,6 +159,12 @@ class LineIndex:
 
     def _with(self, references: DataFrame, counts: DataFrame) -> LineIndex:
         """The index with new exact tables and its filters brought in line."""
+        shards, shared = self.shards, counts.where("n_docs > 1").count()
+        while shared > shards * self.lines_per_filter:
+            shards *= 2
+        if shards != self.shards:  # the filters are made anew from the exact tables
+            anew = LineIndex.empty(counts.sparkSession, self.min_chars, shards, self.lines_per_filter)
+            return anew._with(references, counts)
         was = self.counts.where("n_docs > 1").select(*LINE, F.lit(-1).alias("change"))
         now = counts.where("n_docs > 1").select(*LINE, F.lit(1).alias("change"))
         changes = was.union(now).groupBy(*LINE).agg(F.sum("change").alias("change")).where("change != 0").withColumn("shard", self._shard())
@@ -165,7 +184,7 @@ class LineIndex:
                         .applyInPandas(update, "shard bigint, members bigint, filter binary"), "filters")
         full = filters.where("members < 0").select("shard")
         if full.isEmpty():
-            return LineIndex(references, counts, filters, self.min_chars, self.shards)
+            return replace(self, references=references, counts=counts, filters=filters)
 
         def rebuild(key: tuple, lines: pd.DataFrame) -> pd.DataFrame:
             size = 2 * len(lines)
@@ -175,17 +194,20 @@ class LineIndex:
 
         grown = (counts.where("n_docs > 1").withColumn("shard", self._shard()).join(full, "shard", "left_semi")
                  .groupBy("shard").applyInPandas(rebuild, "shard bigint, members bigint, filter binary"))
-        return LineIndex(references, counts, saved(filters.where("members >= 0").union(grown), "filters"), self.min_chars, self.shards)
+        return replace(self, references=references, counts=counts, filters=saved(filters.where("members >= 0").union(grown), "filters"))
 
     def repeated_lines(self, docs: DataFrame, rows_per_task: int = 200_000) -> DataFrame:
         """The lines of ``docs`` that a document with a smaller id holds:
         ``doc_id``, ``version`` and ``line``."""
         lines = saved(document_lines(docs, self.min_chars).withColumn("shard", self._shard()), "lines")
         # A line that very many documents hold would overload the task of its
-        # shard, so every shard's lines are dealt over several tasks.
-        parts = max(4, -(-lines.count() // (rows_per_task * self.shards)))
-        dealt = lines.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts).cast("bigint")))
-        copies = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+        # shard: each shard's lines are dealt over tasks by their own number.
+        sizes = lines.groupBy("shard").count().collect()
+        share = min(rows_per_task, max(1_000, sum(r["count"] for r in sizes) // (4 * self.shards)))
+        parts = lines.sparkSession.createDataFrame([(r["shard"], -(-r["count"] // share)) for r in sizes], "shard bigint, parts bigint")
+        dealt = (lines.join(F.broadcast(parts), "shard")  # one row for each filter
+                 .withColumn("part", F.pmod(F.xxhash64("doc_id", "line"), F.col("parts"))).drop("parts"))
+        copies = self.filters.join(F.broadcast(parts), "shard").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts")
 
         def ask(filters: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
             if not len(filters) or not len(lines):
@@ -218,9 +240,12 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
 
         return pd.DataFrame(map(one, texts, drops), columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(drops, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
-    result = joined.withColumn("_kept", without("text", "_drops"))
-    return with_columns(result, {c: F.col(f"_kept.{c}") for c in ("text", "n_lines", "n_dropped")}).drop("_id", "_version", "_drops", "_kept")
+    # The document's own columns travel as one, so none can clash with those joined to it.
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.xxhash64("text").alias("_text"))
+    joined = whole.join(drops, (F.col("row.doc_id") == F.col("_id")) & (F.col("_text") == F.col("_version")), "left")
+    kept = joined.select("row", without("row.text", "_drops").alias("kept"))
+    new = ["text", "n_lines", "n_dropped"]
+    return kept.select(*(F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in new), *(F.col(f"kept.{c}") for c in new))
 
 
 def line_report(spark: SparkSession, folder: str) -> DataFrame:

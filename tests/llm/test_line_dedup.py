@@ -61,6 +61,15 @@ def test_full_filters_are_built_anew(spark):
     assert cleaned(docs, index)[2] == ("", 300, 300)
 
 
+def test_filters_become_more_as_lines_do(spark):
+    rows = [(i, "\n".join(f"a line with the number {j}" for j in range(i, i + 40)), None, None) for i in range(0, 400, 10)]
+    docs = documents(spark, rows).selectExpr("*", "1 as _id", "'x' as row", "2 as kept", "3 as N_lines")
+    index = LineIndex.empty(spark, shards=2, lines_per_filter=50).insert(docs.where("doc_id < 50")).insert(docs)
+    assert index.shards == 16 and index.filters.count() == 16
+    assert cleaned(docs, index) == plain_cleaning([r[:2] for r in rows])
+    assert drop_repeated_lines(docs, index).columns == ["doc_id", "lang", "source", "n_chars", "_id", "row", "kept", "text", "n_lines", "n_dropped"]
+
+
 def test_no_documents_and_no_ids(spark):
     none = documents(spark, [])
     assert drop_repeated_lines(none, LineIndex.empty(spark).insert(none)).count() == 0
