@@ -6,8 +6,11 @@ Commands
   backfill      run the batch layer for every hour in the lake
   provision     create the serving tables and load seed users
   load-users    load arriving user records (new ids only)
+  sync-users    follow the user database's change feed until stopped
+  clean-metrics  remove copies from the stored metrics and list conflicting ones
+  erase-users   erase the usage of users that the change feed has deleted
   compact-lake  merge newly landed files of the lake into few large ones
-  rebuild-minutes  recompute the speed layer's minute table from the topic
+  rebuild-minutes  run a stored topic through the speed layer into a new store
 
 The store is a folder (``--store``) or a database (``--jdbc-url`` with
 ``--jdbc-user`` and ``--jdbc-password-file``; the password is read from the
@@ -68,8 +71,19 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--lake", required=True)
 
     r = sub.add_parser("rebuild-minutes")
-    r.add_argument("--records", required=True, help="Parquet broker records of the topic")
-    r.add_argument("--tag", required=True, help="commit tag; rerunning with it adds nothing")
+    r.add_argument("--records", required=True, help="folder of the topic's broker records in Parquet")
+    r.add_argument("--checkpoints", required=True, help="a stopped rebuild goes on from here")
+
+    y = sub.add_parser("sync-users")
+    y.add_argument("--changes", required=True, help="folder that gets the change feed in Parquet")
+    y.add_argument("--checkpoints", required=True)
+    y.add_argument("--trigger", default="1 minute", help="processing-time interval")
+
+    sub.add_parser("clean-metrics")
+
+    e = sub.add_parser("erase-users")
+    e.add_argument("--lake", required=True)
+    e.add_argument("--archive", required=True)
     return p
 
 
@@ -80,6 +94,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give the serving store: --store FOLDER or --jdbc-url URL")
     if args.jdbc_url and not (args.jdbc_user and args.jdbc_password_file):
         parser.error("--jdbc-url needs --jdbc-user and --jdbc-password-file")
+    if args.jdbc_url and args.command in ("sync-users", "clean-metrics", "erase-users"):
+        parser.error(f"{args.command} works on a store folder: give --store FOLDER")
     spark = build_session(app_name=f"meterline-{args.command}")
     cmd = args.command
     if cmd == "compact-lake":
@@ -114,13 +130,26 @@ def main(argv: list[str] | None = None) -> int:
             store.create_tables()
             load_users(store, users)
     elif cmd == "rebuild-minutes":
-        from meterline.streaming import replay
-        records = spark.read.parquet(args.records).select(*schemas.BROKER_RECORD.fieldNames())
-        totals = replay.emitted_totals(replay.decoded_with_broker_time(records))
+        from meterline.plans.jobs import run_speed_layer
+        from meterline.sources.fs import FileSystem
+        from meterline.streaming.speed_layer import file_source
         store.create_tables()
-        if not store.read(schemas.MINUTE_TABLE).isEmpty():
+        begun = FileSystem(spark, args.checkpoints).exists(f"{args.checkpoints}/metrics/metadata")
+        if not begun and not store.read(schemas.MINUTE_TABLE).isEmpty():
             sys.exit("the minute table has rows, which a rebuild would double; rebuild into a new store")
-        store.append(schemas.MINUTE_TABLE, totals, tag=args.tag)
+        records = spark.read.schema(schemas.BROKER_RECORD).parquet(args.records)
+        run_speed_layer(file_source(spark, args.records), records, store, args.checkpoints)
+    elif cmd == "sync-users":
+        from meterline.streaming.user_sync import change_feed, start_user_sync
+        store.create_tables()
+        start_user_sync(change_feed(spark, args.changes), store, args.checkpoints,
+                        {"processingTime": args.trigger}).awaitTermination()
+    elif cmd in ("clean-metrics", "erase-users"):
+        from meterline.plans.upkeep import clean_metrics, erase_users
+        store.create_tables()
+        gone = store.read(schemas.CHANGE_TABLE).where("deleted")
+        left = clean_metrics(store) if cmd == "clean-metrics" else erase_users(gone, args.lake, args.archive, store)
+        print("superseded folders of earlier runs, to be deleted once no reader needs them:", *left or ["none"], sep="\n")
     return 0
 
 

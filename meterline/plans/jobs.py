@@ -248,11 +248,6 @@ def minute_totals_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return replay.window_totals(_decoded(spark, root), 60)
 
 
-def speed_layer_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The one-minute totals the speed layer emits for the topic."""
-    return replay.emitted_totals(_decoded(spark, root), 60)
-
-
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """The stored usage topic as a stream of broker records."""
     folder, glob = _topic_folder(root)

@@ -67,6 +67,9 @@ def erase_ids(table: PartitionedTable, ids: DataFrame, where: Column | None = No
 def erase_users(ids: DataFrame, lake_path: str, archive_path: str, store: FileStore) -> list[str]:
     """Erase users' records from the lake and its archive, and their device
     totals from the minute table. Totals by antenna, app and email stay."""
-    spark = ids.sparkSession
-    return [*erase_ids(lake_table(spark, lake_path), ids), *erase_ids(lake_table(spark, archive_path), ids),
+    lakes = [lake_table(ids.sparkSession, path) for path in (lake_path, archive_path)]
+    for table in lakes:
+        if not table.snapshot().number:
+            raise ValueError(f"{table.path} has no snapshots, so nothing could be erased from it; land its rows in a new lake first")
+    return [*(folder for table in lakes for folder in erase_ids(table, ids)),
             *erase_ids(store.table(schemas.MINUTE_TABLE), ids, F.col("type") == schemas.DEVICE_BYTES)]

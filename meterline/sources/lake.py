@@ -35,8 +35,11 @@ def lake_rows(events: DataFrame) -> DataFrame:
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """All current rows of a lake or archive, with their partition columns."""
-    return lake_table(spark, path).read()
+    """All current rows of a lake or archive, with their partition columns. A
+    folder without snapshots is read as plain Parquet."""
+    table = lake_table(spark, path)
+    now = table.snapshot()
+    return table.read(snapshot=now) if now.number else spark.read.schema(schemas.LAKE_ROW).parquet(path).select(*LAKE_COLUMNS)
 
 
 def hour_predicate(hour: str | datetime):

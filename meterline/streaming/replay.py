@@ -1,4 +1,4 @@
-"""Batch replay of the speed layer's micro-batch schedule.
+"""The speed layer's micro-batch schedule over a stored topic.
 
 The speed layer reads the topic in broker-time order, one micro-batch per
 broker-time minute. Its watermark in a batch is the latest counted event
@@ -8,10 +8,9 @@ is emitted once the watermark reaches its end. Events without a time, or
 more than ``max_ahead`` after their broker time (bad device clocks), are not
 counted and do not move the watermark.
 
-Given the records, this is deterministic, so one batch job reproduces the
-stream's output exactly: which windows it emits, with which totals, and
-which records it drops as late. That is how the speed table is rebuilt or
-audited after the fact, and how late records are listed. The only serial
+Given the records, this is deterministic. The watermark of every broker minute is
+computed first, and the streams then treat each event as in its own minute, however
+few micro-batches the stored topic is read in. The only serial
 step is a running maximum over the per-batch maxima: one row per broker
 minute, whatever the data volume.
 """
@@ -81,39 +80,6 @@ def flag_late(counted: DataFrame, watermarks: DataFrame, window_seconds: int = 6
                    .drop("_batch", "watermark"))
 
 
-def emitted_totals(decoded: DataFrame, window_seconds: int = 60, delay_seconds: int = 15,
-                   metrics: dict[str, str] | None = None, trigger_seconds: int = 60,
-                   max_ahead_seconds: int = 86_400) -> DataFrame:
-    """The metric rows the speed layer emits for windows of ``window_seconds``.
-
-    Whether an event is dropped depends only on its micro-batch and its
-    window, so events are first summed per ``(batch, window, type, id)``
-    together with the batch's latest event time. Both the watermark table
-    and the final totals are computed from those partial sums, and only
-    partial sums meet the watermark join. The partial sums are checkpointed (a reliable copy in
-    the checkpoint folder), so the topic is decoded once and a lost executor
-    does not replay the decode.
-    """
-    metrics = metrics or schemas.SPEED_METRICS
-    events = counted_events(decoded, max_ahead_seconds)
-    partial = (events.select(
-                   bucket_start("broker_timestamp", trigger_seconds).alias("_batch"),
-                   bucket_start("timestamp", window_seconds).alias("_start"),
-                   "timestamp", "bytes", F.explode(metric_keys(metrics)).alias("k"))
-               .groupBy("_batch", "_start", "k.type", "k.id")
-               .agg(F.sum("bytes").alias("bytes"), F.max("timestamp").alias("_latest")))
-    checkpoint_root(decoded.sparkSession)
-    partial = partial.checkpoint(eager=True)
-    per_batch = partial.groupBy("_batch").agg(F.max("_latest").alias("_batch_max"))
-    window_end = _window_end(F.col("_start"), window_seconds)
-    kept = (partial.join(_batch_marks(per_batch, delay_seconds), on="_batch", how="inner")
-                   .where(~F.coalesce(window_end <= F.col("watermark"), F.lit(False))
-                          & (window_end <= F.col("_final"))))
-    return (kept.groupBy(F.col("_start").alias("timestamp"), "type", "id")
-                .agg(F.sum("bytes").alias("value"))
-                .select("timestamp", "id", "value", "type"))
-
-
 def late_records(decoded: DataFrame, watermarks: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Records the speed layer drops because their window had closed, given
     the topic's :func:`batch_watermarks`. ``decoded`` may be a stream."""

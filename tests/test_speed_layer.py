@@ -15,6 +15,7 @@ from meterline.sources.lake import read_lake
 from meterline.sources.store import FileStore
 from meterline.streaming import replay
 from meterline.streaming.speed_layer import OBSERVED, file_source, kafka_source, start_speed_layer
+from tests.stream_model import emitted_totals
 
 BASE = 1772409600  # 2026-03-02 00:00:00 UTC
 
@@ -89,7 +90,7 @@ def test_stream_emits_closed_windows_and_survives_restart(spark, scratch):
 
     records = spark.read.parquet(topic)
     decoded = replay.decoded_with_broker_time(records)
-    assert _as_set(replay.emitted_totals(decoded, 60)) == expected
+    assert _as_set(emitted_totals(decoded, 60)) == expected
     late = replay.late_records(decoded, replay.batch_watermarks(decoded)).collect()
     assert [(r.bytes, r.offset) for r in late] == [(128, 500)]
 
@@ -101,7 +102,7 @@ def test_stream_emits_closed_windows_and_survives_restart(spark, scratch):
 def test_replay_matches_stream_for_five_minute_windows(spark):
     rows = [r for i, b in enumerate(BATCHES) for r in _batch_rows(i, b)]
     decoded = replay.decoded_with_broker_time(spark.createDataFrame(rows, schemas.BROKER_RECORD))
-    totals = _as_set(replay.emitted_totals(decoded, 300))
+    totals = _as_set(emitted_totals(decoded, 300))
     assert totals == []
     rebuilt = _as_set(replay.window_totals(decoded, 60).where(F.col("type") == schemas.APP_BYTES))
     start = BASE * 1_000_000
@@ -166,7 +167,7 @@ def test_random_trace_stream_with_restart_equals_replay(spark, scratch):
 
     records = spark.read.parquet(os.path.join(topic, "batch-*.parquet"))
     decoded = replay.decoded_with_broker_time(records)
-    replayed = _as_set(replay.emitted_totals(decoded, 60))
+    replayed = _as_set(emitted_totals(decoded, 60))
     assert replayed and _as_set(store.read(schemas.MINUTE_TABLE)) == replayed
     assert replay.late_records(decoded, replay.batch_watermarks(decoded)).count() > 0
     assert read_lake(spark, lake).count() == records.count()
