@@ -11,6 +11,8 @@ template on all hosts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from meterline.llm.tables import ascii_lower, read, saved
@@ -40,36 +42,56 @@ def longest_rule(rules: tuple[Rule, ...]) -> tuple[Column, Column]:
     return rule, verdict
 
 
+def last_telling_level(urls: DataFrame, min_urls: int) -> int:
+    """The deepest path level at which ``path_templates`` can keep a segment.
+
+    Only there do labels tell segments of one host apart, or do urls without
+    labels share a segment that labels on other hosts know.
+    """
+    segments = F.split("path", "/")
+    found = saved(urls.select("host", "blocked", F.posexplode(segments).alias("level", "segment")).where("level > 0")
+                  .groupBy("host", "level", "segment")
+                  .agg(F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.count_if("blocked").alias("bad")), "segments")
+    within = found.groupBy("host", "level").agg(
+        F.count("*").alias("segments"), F.max("labelled").alias("most"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    across = found.groupBy("level", "segment").agg(F.sum("labelled").alias("labelled"), F.max(F.col("n") - F.col("labelled")).alias("most"))
+    levels = (within.where((F.col("segments") > 1) & (F.col("most") >= min_urls) & (F.col("bad") > 0) & (F.col("bad") < F.col("labelled")))
+              .select("level").union(across.where((F.col("labelled") >= min_urls) & (F.col("most") >= min_urls)).select("level")))
+    return levels.agg(F.max("level")).first()[0] or 0
+
+
 def path_templates(urls: DataFrame, min_urls: int = 5) -> DataFrame:
     """``urls`` (``host``, ``path``, ``blocked``: true, false or null) with
     ``template``, such as ``/en/*``.
 
-    Segments are looked at level by level until no branch has ``min_urls`` urls
-    that go on; what follows is one wildcard. A segment stays as it is if at
-    least ``min_urls`` labelled urls of its branch have it and its share of
-    blocked urls differs from the branch's by more than two standard errors. In
-    a branch without labels it stays if ``min_urls`` urls have it and as many
-    labelled ones on all hosts, which then tell of it.
+    Segments are looked at level by level, as deep as any can be told apart;
+    all others are wildcards. A segment stays as it is if at least
+    ``min_urls`` labelled urls of its branch have it and its share of blocked
+    urls differs from the branch's by more than two standard errors. In a
+    branch without labels it stays if ``min_urls`` urls have it and as many
+    labelled ones on all hosts, which then tell of it. Urls whose path has
+    ended are not carried to the next level.
     """
     segments = F.split("path", "/")
-    tree, level = urls.withColumn("template", F.lit("")), 1
-    while True:
-        named = tree.withColumn("segment", F.get(segments, F.lit(level)))
+    tree, ended = urls.withColumn("template", F.lit("")), []
+    last = last_telling_level(urls, min_urls)
+    for level in range(1, last + 1):
+        ended.append(tree.where(F.size(segments) <= level))
+        named = tree.where(F.size(segments) > level).withColumn("segment", F.get(segments, F.lit(level)))
         counts = [F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.count_if("blocked").alias("bad")]
-        children = saved(named.where("segment is not null").groupBy("host", "template", "segment").agg(*counts), "branches")
-        parents = children.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "bad")))
-        if parents.where(F.col("all_n") >= min_urls).isEmpty():
-            return tree.withColumn("template", F.when(F.size(segments) > level, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
+        children = saved(named.groupBy("host", "template", "segment").agg(*counts), "branches")
+        parents = children.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")))
         elsewhere = children.groupBy("template", "segment").agg(F.sum("labelled").alias("everywhere")).where(F.col("everywhere") >= min_urls)
         share = (F.col("all_bad") + 0.5) / (F.col("all_labelled") + 1)
         differs = F.abs(F.col("bad") / F.col("labelled") - share) > 2 * F.sqrt(share * (1 - share) / F.col("labelled"))
         own = F.when(F.col("all_labelled") == 0, F.col("n") >= min_urls).when(F.col("labelled") >= min_urls, differs)
         kept = (children.join(parents, ["host", "template"]).where(own).join(elsewhere, ["template", "segment"])
                 .select("host", "template", "segment", F.lit(True).alias("own")))
-        step = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        step = F.when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         tree = saved(named.join(kept, ["host", "template", "segment"], "left")
-                     .withColumn("_next", F.concat("template", step)).drop("template", "segment", "own").withColumnRenamed("_next", "template"), "templates")
-        level += 1
+                     .select(*urls.columns, F.concat("template", step).alias("template")), "templates")
+    rest = F.repeat(F.lit("/*"), F.greatest(F.size(segments) - 1 - last, F.lit(0)))
+    return reduce(DataFrame.union, ended, tree.withColumn("template", F.concat("template", rest)))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], prior_urls: float = 5.0) -> DataFrame:
