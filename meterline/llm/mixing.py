@@ -3,7 +3,8 @@
 Every copy of a document gets a virtual finish time: the words its source has
 sent up to and including it, in shuffled order, divided by the source's
 target. Sources with larger targets so advance faster. The mix is the copies
-in order of finish time, up to the total budget.
+in order of finish time, up to the total budget. Where a long document ends a
+small source well before its target, shorter ones behind it fill the gap.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from meterline.llm.tables import read, saved
 
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
+QUEUE_ORDER = ["finish", "source", "slot", "number", "round"]
 
 
 def word_count(text: Column) -> Column:
@@ -96,12 +98,37 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget_share: f
     # Sources spend their targets evenly over finish times 0 to 1, so equal
     # stretches of time hold about equal numbers of words.
     timed = copies.withColumn("stretch", F.floor(F.col("finish") * slots))
-    taken = _running_total(timed, [], "stretch", ["finish", "source", "slot", "number", "round"])
-    return (taken.groupBy("doc_id", "source", "slot", "number", "size", "source_size", "target")
-            .agg(F.count_if(F.col("total") <= (words or 0) * budget_share).alias("copies"))
+    # Finish time 1 is a source's target: what a long document leaves of it is not for other sources.
+    enters = (F.col("total") <= (words or 0) * budget_share) & (F.col("finish") <= 1 + 1e-9)
+    queue = saved(_running_total(timed, [], "stretch", QUEUE_ORDER).withColumn("enters", enters).drop("total"), "mix")
+    return (_fill_gaps(queue).groupBy("doc_id", "source", "slot", "number", "size", "source_size", "target")
+            .agg(F.count_if("enters").alias("copies"))
             .select("doc_id", "source", "size", "source_size", "target", "copies"))
 
 
+def _fill_gaps(queue: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """``queue`` with more copies marked in ``enters`` where a source misses
+    its target by over ``tolerance``.
+
+    The next copies in the queue that are no longer than the gap enter as long
+    as they fit, and again for what is then left, until none fits. Only the
+    rows of such sources are rewritten: those in which one document is a large
+    part of the target.
+    """
+    sent = F.sum(F.when(F.col("enters"), F.col("size")).otherwise(0))
+    gaps = saved(queue.groupBy(F.col("source").alias("_source")).agg((F.max("target") - sent).alias("gap"), F.max("target").alias("_target"))
+                 .where(F.col("gap") > tolerance * F.col("_target")).drop("_target"), "gaps")
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    short, fits = saved(queue.join(gaps, same).drop("_source"), "short-sources"), ~F.col("enters") & F.col("size").between(1, F.col("gap"))
+    while not short.where(fits).isEmpty():
+        tried = _running_total(short.where(fits), ["source"], "stretch", QUEUE_ORDER)
+        tried = saved(tried.withColumn("enters", F.col("total") <= F.col("gap")).drop("total"), "tried")
+        added = tried.groupBy(F.col("source").alias("_source")).agg(sent.alias("added"))
+        short = saved(short.where(~fits).unionByName(tried).join(added, same, "left")
+                      .withColumn("gap", F.col("gap") - F.coalesce("added", F.lit(0))).drop("_source", "added"), "short-sources")
+    return queue.join(gaps, same, "left_anti").unionByName(short.drop("gap"))
+
+
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget_share: float = 1.5,
                     max_repeats: int = 2) -> DataFrame:
     """The rows of ``docs`` that enter the mix, with ``copies``, how often each

@@ -40,6 +40,18 @@ def test_mix_meets_targets_and_repeats(spark):
     assert taken == pytest.approx(target, abs=60)
 
 
+def test_long_documents_do_not_end_small_sources(spark):
+    docs = documents(spark, [(i, "w " * (3_000 if i % 10 == 0 else 20 + i), None, f"s{i % 3}") for i in range(60)]
+                     + [(99, "w " * 50_000, None, "one"), *((i, "w " * 100, None, "one") for i in range(100, 300))])
+    for seed in range(3):
+        taken, target = {}, {}
+        for r in mixing.mix(docs, seed=seed).collect():
+            taken[r.source] = taken.get(r.source, 0) + r.size * r.copies
+            target[r.source] = r.target
+        assert all(0.9 * target[s] < taken[s] <= target[s] + 1 for s in target if s != "one")
+        assert taken["one"] <= target["one"] + 1
+
+
 def test_odd_documents(spark):
     rows = mixing.mix(documents(spark)).collect()
     assert sorted(r.doc_id for r in rows) == [r[0] for r in DOCUMENTS]
