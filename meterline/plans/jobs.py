@@ -250,8 +250,7 @@ def minute_totals_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """The stored usage topic as a stream of broker records."""
-    folder, glob = _topic_folder(root)
-    return file_source(spark, folder, glob, min_partitions=spark.sparkContext.defaultParallelism)
+    return file_source(spark, _topic_path(root), min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def run_speed_layer(topic: DataFrame, records: DataFrame, store: FileStore, checkpoint: str,
@@ -318,10 +317,11 @@ def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
     """Records the speed layer drops as late, streamed into a side table
     (Parquet under a fresh folder) and returned from it."""
     out = fresh_dir(spark, "late-events")
-    watermarks = replay.batch_watermarks(_decoded(spark, root))
+    decoded = _decoded(spark, root)
+    watermarks = replay.batch_watermarks(decoded)
     start_late_sink(decoded_stream(topic_stream(spark, root)), watermarks, f"{out}/data",
                     f"{out}/checkpoint", trigger={"availableNow": True}).awaitTermination()
-    return spark.read.parquet(f"{out}/data")
+    return spark.read.schema(replay.late_records(decoded, watermarks).schema).parquet(f"{out}/data")
 
 
 def stream_watermark_progress(spark: SparkSession, root: str) -> DataFrame:
@@ -334,17 +334,18 @@ def stream_watermark_progress(spark: SparkSession, root: str) -> DataFrame:
     return read_progress(spark, f"{out}/data")
 
 
-def _topic_folder(root: str) -> tuple[str, str]:
-    return root, "antenna_messages.parquet"
+def _topic_path(root: str) -> str:
+    """The stored topic as a pattern: a stream takes one file, or a folder of
+    files, only so."""
+    return f"{root.rstrip('/')}/{{antenna_messages.parquet}}"
 
 
 def read_message_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic's records from the earliest offsets into a Parquet
     copy, stop, restart from the checkpoint, and read the copy back."""
     out = fresh_dir(spark, "topic")
-    folder, glob = _topic_folder(root)
     for _ in range(2):
-        q = start_topic_copy(file_source(spark, folder, glob), f"{out}/data",
+        q = start_topic_copy(file_source(spark, _topic_path(root)), f"{out}/data",
                              f"{out}/checkpoint", trigger={"availableNow": True})
         q.awaitTermination()
     return spark.read.schema(schemas.BROKER_RECORD).parquet(f"{out}/data")
@@ -354,10 +355,9 @@ def stream_to_lake(spark: SparkSession, root: str) -> DataFrame:
     """Land the topic's decoded records in a fresh hour-partitioned lake by
     the streaming lake sink, run twice from one checkpoint, and read back."""
     out = fresh_dir(spark, "lake")
-    folder, glob = _topic_folder(root)
     tasks = spark.sparkContext.defaultParallelism
     for _ in range(2):
-        records = file_source(spark, folder, glob, min_partitions=tasks)
+        records = file_source(spark, _topic_path(root), min_partitions=tasks)
         q = start_lake_sink(decoded_stream(records), f"{out}/lake", f"{out}/checkpoint",
                             name=f"lake_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True},
                             writers_per_hour=tasks)
