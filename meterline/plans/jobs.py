@@ -112,8 +112,12 @@ def batch_backfill(spark: SparkSession, root: str) -> DataFrame:
 def refresh_late_hours(spark: SparkSession, root: str, wait_minutes: int = 15) -> DataFrame:
     """Hourly totals that change when hours are rerun for late records. Each
     hour's first run sees the topic's records up to ``wait_minutes`` after the
-    hour; only hours with later ones are rerun."""
-    events = replay.decoded_with_broker_time(_messages(spark, root)).where("timestamp IS NOT NULL")
+    hour; only hours with later ones are rerun. Messages are decoded once, into
+    a table that all later steps read."""
+    decoded = _decoded(spark, root).where("timestamp IS NOT NULL").select("broker_timestamp", *schemas.USAGE_EVENT.fieldNames())
+    path = fresh_dir(spark, "events")
+    decoded.write.parquet(path)
+    events = spark.read.schema(decoded.schema).parquet(path)
     users = _users(spark, root)
     first_run = F.timestamp_micros(F.unix_micros("broker_timestamp")
                                    - F.lit((60 + wait_minutes) * 60_000_000))

@@ -40,3 +40,11 @@ def test_topic_is_dealt_over_the_tasks_that_are_asked_for(spark, scratch):
         assert read_messages(spark, scratch).rdd.getNumPartitions() == 5
     finally:
         spark.conf.unset("meterline.topic.tasks")
+
+
+def test_late_hours_are_refreshed_from_messages_decoded_once(spark, monkeypatch):
+    read = []
+    refresh = jobs.refresh_hours
+    monkeypatch.setattr(jobs, "refresh_hours", lambda events, *rest: read.extend(events.inputFiles()) or refresh(events, *rest))
+    jobs.refresh_late_hours(spark, data_dir("sf0.001"))
+    assert read and not any("antenna_messages" in file for file in read)
