@@ -45,18 +45,21 @@ def daily_history(events: DataFrame, users: DataFrame) -> DataFrame:
     daily = (events.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
              .groupBy(bucket_start("timestamp", DAY).alias("timestamp"), "antenna_id", "app", "id")
              .agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("events"))
-             .join(rows, on="id"))
+             .join(rows.hint("shuffle_hash"), on="id"))
+    # A device counts in the first of its rows in each group, so that no level has to hold all devices.
+    device = ["id", "timestamp"]
+    first = {"antenna_app": F.lit(True)} | {
+        name: F.row_number().over(Window.partitionBy(*device, *keys).orderBy(*[c for c in ("antenna_id", "app") if c not in keys])) == 1
+        for name, keys in LEVELS.items() if name != "antenna_app"}
+    marked = daily.select("timestamp", "antenna_id", "app", (F.col("bytes") * F.col("rows")).alias("bytes"),
+                          (F.col("events") * F.col("rows")).alias("events"), *[c.alias(f"first_{name}") for name, c in first.items()])
     level = F.explode(F.array(*[
         F.struct(F.lit(name).alias("level"), *[(F.col(c) if c in keys else F.lit(None).cast("string")).alias(c)
-                                               for c in ("antenna_id", "app")])
+                                               for c in ("antenna_id", "app")], F.col(f"first_{name}").alias("first"))
         for name, keys in LEVELS.items()]))
-    # By device first: a distinct count is then a plain one.
-    by_device = (daily.select("timestamp", level.alias("k"), "id", (F.col("bytes") * F.col("rows")).alias("bytes"),
-                              (F.col("events") * F.col("rows")).alias("events"))
-                 .groupBy("timestamp", "k", "id").agg(F.sum("bytes").alias("bytes"), F.sum("events").alias("events")))
-    return (by_device.groupBy("timestamp", "k").agg(F.sum("bytes").alias("bytes"), F.sum("events").alias("events"),
-                                                    F.count(F.lit(1)).alias("devices"))
-            .select("timestamp", "k.*", "bytes", "events", "devices"))
+    return (marked.select("timestamp", "bytes", "events", level.alias("k")).select("timestamp", "bytes", "events", "k.*")
+            .groupBy("timestamp", "level", "antenna_id", "app")
+            .agg(F.sum("bytes").alias("bytes"), F.sum("events").alias("events"), F.count_if("first").alias("devices")))
 
 
 def _expected_loads(loads: DataFrame, antennas: DataFrame, day: datetime, history_days: int) -> DataFrame:

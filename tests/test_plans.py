@@ -1,6 +1,7 @@
 """Plan shape: filters reach the scan, no Python runs per row."""
 
 from meterline import schemas
+from meterline.operators.customers import daily_history
 from meterline.plans import jobs
 from meterline.sources.tables import read_messages
 from tests.conftest import data_dir
@@ -48,3 +49,10 @@ def test_late_hours_are_refreshed_from_messages_decoded_once(spark, monkeypatch)
     monkeypatch.setattr(jobs, "refresh_hours", lambda events, *rest: read.extend(events.inputFiles()) or refresh(events, *rest))
     jobs.refresh_late_hours(spark, data_dir("sf0.001"))
     assert read and not any("antenna_messages" in file for file in read)
+
+
+def test_daily_history_never_holds_all_devices_of_each_level(spark):
+    root = data_dir("sf0.001")
+    plan = _plan(daily_history(spark.read.parquet(f"{root}/usage_lake.parquet"), spark.read.parquet(f"{root}/user_metadata.parquet")))
+    by_level = [line for line in plan.split("Generate explode")[0].splitlines() if "HashAggregate(keys=" in line]
+    assert by_level and not any(" id#" in line.split("functions=")[0] for line in by_level)
