@@ -5,6 +5,9 @@ variants. A fingerprint is cut into so few segments that two linked ones
 differ by at most one bit in some segment. Every segment is indexed as it is
 and once per bit with that bit as a wildcard, so an equality join brings all
 such pairs together, and the bit distance of the whole fingerprints decides.
+
+All joins are merge joins: lists of fingerprints and ids grow with the documents,
+and are small enough on disk for Spark to send them through the driver.
 """
 
 from __future__ import annotations
@@ -83,7 +86,7 @@ def close_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     same_segment = F.col("slot") % (BITS + 1) == 0
-    return (index(unset, "a").join(index(set_, "b"), ["slot", "rest"])
+    return (index(unset, "a").join(index(set_, "b").hint("merge"), ["slot", "rest"])
             .where((distance <= max_distance) & (~same_segment | (F.col("a") < F.col("b"))))
             .select("a", "b"))
 
@@ -102,11 +105,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     prints = saved(fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint"), "simhash")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(close_pairs(nodes, max_distance))
-    named = nodes.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+    named = nodes.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     named = saved(named, "simhash-nodes")
     heads = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(named.join(heads, "component").select("fingerprint", "component_id"), "fingerprint")
+    return (prints.join(named.join(heads.hint("merge"), "component").select("fingerprint", "component_id").hint("merge"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 

@@ -3,7 +3,7 @@ import re
 
 import xxhash
 
-from meterline.llm import simhash
+from meterline.llm import components, simhash
 from tests.llm.rows import documents, table
 
 
@@ -69,3 +69,13 @@ def test_one_document_of_a_group_stays(spark):
 
 def test_no_documents(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_no_table_of_documents_goes_through_the_driver(spark, monkeypatch):
+    docs = documents(spark)
+    plans = []
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "saved", lambda df, label, save=module.saved: plans.append(plan(df)) or save(df, label))
+    plans.append(plan(simhash.near_duplicate_groups(docs)))
+    assert sum("SortMergeJoin" in p for p in plans) > 3 and not any("Broadcast" in p for p in plans)
