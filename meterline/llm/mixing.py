@@ -136,7 +136,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), bud
     cannot be named and stay out."""
     counts = mix(docs, weights, budget_share, max_repeats).where("copies > 0")
     counts = counts.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.drop("copies").join(counts, "doc_id")
+    return docs.drop("copies").join(counts.hint("merge"), "doc_id")
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,7 +118,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     the smallest ``doc_id``. Rows without ``doc_id`` stay."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

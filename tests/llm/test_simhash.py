@@ -77,5 +77,5 @@ def test_no_table_of_documents_goes_through_the_driver(spark, monkeypatch):
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
     for module in (simhash, components):
         monkeypatch.setattr(module, "saved", lambda df, label, save=module.saved: plans.append(plan(df)) or save(df, label))
-    plans.append(plan(simhash.near_duplicate_groups(docs)))
+    plans.append(plan(simhash.drop_near_duplicates(docs)))
     assert sum("SortMergeJoin" in p for p in plans) > 3 and not any("Broadcast" in p for p in plans)
