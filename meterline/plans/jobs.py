@@ -28,6 +28,7 @@ from meterline.operators.quota import device_quota_violations, quota_violations,
 from meterline.plans.batch_layer import lake_hours, refresh_hours, run_backfill, run_hour, write_hours
 from meterline.session import checkpoint_root, fresh_dir
 from meterline.sources import tables
+from meterline.sources.fs import FileSystem
 from meterline.sources.lake import archive_hours, lake_hour_scan, read_lake
 from meterline.sources.store import FileStore, history_table
 from meterline.streaming import replay
@@ -254,7 +255,7 @@ def minute_totals_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """The stored usage topic as a stream of broker records."""
-    return file_source(spark, _topic_path(root), min_partitions=spark.sparkContext.defaultParallelism)
+    return file_source(spark, _topic_path(spark, root), min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def run_speed_layer(topic: DataFrame, records: DataFrame, store: FileStore, checkpoint: str,
@@ -338,10 +339,15 @@ def stream_watermark_progress(spark: SparkSession, root: str) -> DataFrame:
     return read_progress(spark, f"{out}/data")
 
 
-def _topic_path(root: str) -> str:
-    """The stored topic as a pattern: a stream takes one file, or a folder of
-    files, only so."""
-    return f"{root.rstrip('/')}/{{antenna_messages.parquet}}"
+def _topic_path(spark: SparkSession, root: str) -> str:
+    """Where a stream finds the stored topic. A folder is named itself, so that
+    folders of partitions in it are read as such; a stream takes a single file
+    only as a pattern."""
+    path = tables.table_path(root, "antenna_messages")
+    if FileSystem(spark, path).is_folder(path):
+        return path
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}"
 
 
 def read_message_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +355,7 @@ def read_message_stream(spark: SparkSession, root: str) -> DataFrame:
     copy, stop, restart from the checkpoint, and read the copy back."""
     out = fresh_dir(spark, "topic")
     for _ in range(2):
-        q = start_topic_copy(file_source(spark, _topic_path(root)), f"{out}/data",
+        q = start_topic_copy(file_source(spark, _topic_path(spark, root)), f"{out}/data",
                              f"{out}/checkpoint", trigger={"availableNow": True})
         q.awaitTermination()
     return spark.read.schema(schemas.BROKER_RECORD).parquet(f"{out}/data")
@@ -361,7 +367,7 @@ def stream_to_lake(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "lake")
     tasks = spark.sparkContext.defaultParallelism
     for _ in range(2):
-        records = file_source(spark, _topic_path(root), min_partitions=tasks)
+        records = file_source(spark, _topic_path(spark, root), min_partitions=tasks)
         q = start_lake_sink(decoded_stream(records), f"{out}/lake", f"{out}/checkpoint",
                             name=f"lake_{uuid.uuid4().hex[:8]}", trigger={"availableNow": True},
                             writers_per_hour=tasks)
