@@ -28,14 +28,11 @@ from meterline.llm.tables import read, saved, with_columns
 
 DISCOUNT = 0.75
 WORD = re.compile(r"[^\W_]+")
-# Of pairs whose second word has only shared counts just their number matters;
-# it is told from the pairs in one of so many equal parts of the hash space.
-HASH_PARTS = 64
 
 
 def expressions(text: Column) -> Column:
     """The words of a text, lower-cased: runs of letters and digits."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def class_counts(docs: DataFrame, counts: dict[str, Column]) -> DataFrame:
@@ -59,18 +56,22 @@ def telling(toxic: Column, ordinary: Column, share: float, errors: float) -> Col
 
 def shared_contexts(docs: DataFrame, words: DataFrame) -> tuple[dict[str, int], int]:
     """After how many different words each of ``words`` (``word``) stands in
-    ``docs``, and how many different pairs of neighbours there are in all.
+    ``docs``, and how many different pairs of neighbours there are in all. Pairs
+    that end in other words are counted to about one percent.
 
     ``words`` is sent to all tasks; it must be known to be small.
     """
-    text = docs.select(expressions(F.col("text")).alias("words"))
-    pairs = F.zip_with("words", F.concat(F.array(F.lit("")), "words"), lambda word, before: F.struct(word.alias("word"), F.xxhash64(before, word).alias("pair")))
-    found = text.select(F.inline(pairs)).where("word is not null")
-    known = F.broadcast(words.select("word", F.col("word").alias("known")))
-    kept = found.join(known, "word", "left").where(F.col("known").isNotNull() | (F.pmod("pair", F.lit(HASH_PARTS)) == 0))
-    rows = kept.select("known", "pair").distinct().groupBy("known").count().collect()
-    counts = {r.known: r["count"] for r in rows}
-    others = counts.pop(None, 0) * HASH_PARTS
+    names = [r.word for r in words.distinct().collect()]
+    known = F.broadcast(docs.sparkSession.createDataFrame(list(enumerate(names)), "number bigint, word string"))
+    text = docs.select(expressions(F.col("text")).alias("word")).withColumn("before", F.concat(F.array(F.lit("")), "word"))
+    found = text.select(F.inline(F.arrays_zip("word", "before"))).where("word is not null")
+    # One number for a word and the one before it, as all different ones are shuffled.
+    bits = 63 - len(names).bit_length()
+    pair = F.shiftleft("number", bits).bitwiseOR(F.shiftrightunsigned(F.xxhash64("before"), 64 - bits))
+    different = found.join(known, "word").select(pair.alias("pair")).distinct()
+    rows = different.groupBy(F.shiftright("pair", bits).alias("number")).count().collect()
+    others = found.join(known, "word", "left_anti").agg(F.approx_count_distinct(F.xxhash64("before", "word"), 0.01)).first()[0]
+    counts = {names[r.number]: r["count"] for r in rows}
     return counts, sum(counts.values()) + others
 
 

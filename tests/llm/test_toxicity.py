@@ -90,6 +90,13 @@ def test_shared_contexts_count_different_words_before(spark):
     assert some == {"line": found["line"]} and abs(estimate - total) < total / 2
 
 
+def test_pairs_of_other_words_are_all_counted(spark):
+    # Made-up words: 300 different pairs, of which 200 end in a word that is not asked for.
+    docs = documents(spark, [(i, f"a{i} b{i} common", "xx", None) for i in range(100)])
+    found, total = toxicity.shared_contexts(docs, spark.createDataFrame([("common",)], "word string"))
+    assert found == {"common": 100} and abs(total - 300) <= 6
+
+
 def test_class_counts_equal_a_plain_count(spark):
     docs = documents(spark)
     plain = {}
